@@ -38,6 +38,12 @@ def is_small(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count proves it small, else as is
+    (Spark then shuffles both sides, splitting skewed partitions adaptively)."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
 def cell_of(c: Column, cell_size: float) -> Column:
     return F.floor(c / F.lit(cell_size)).cast("long")
 
