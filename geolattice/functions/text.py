@@ -12,6 +12,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal or exponent number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. 'NaN', 'Infinity' and hex forms do not match.
@@ -57,7 +58,7 @@ def strict_double(s: Column | str) -> Column:
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

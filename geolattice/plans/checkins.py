@@ -160,16 +160,16 @@ def user_daily_travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_radius_of_gyration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroid and radius of gyration of each user's clean check-ins (users with 2+).
 
-    One pass of sums (n, sum x, sum y, sum x^2 + y^2) aggregated map-side; the radius is
-    sqrt(E[x^2 + y^2] - cx^2 - cy^2), clamped at zero against rounding.
+    The radius is sqrt(var_pop(x) + var_pop(y)), the root mean squared distance to the
+    centroid; Spark's population variance merges partial central moments, so it is
+    one map-side-combined pass and free of the cancellation of E[x^2] - E[x]^2.
     """
     c = inputs.clean(spark, data_dir)
     g = c.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("cx"), F.avg("y").alias("cy"),
-        F.avg(F.col("x") * F.col("x") + F.col("y") * F.col("y")).alias("m2"),
+        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
     ).filter(F.col("n") >= 2)
-    rog = F.sqrt(F.greatest(F.lit(0.0), F.col("m2") - F.col("cx") * F.col("cx") - F.col("cy") * F.col("cy")))
-    return g.select("user_id", "n", "cx", "cy", rog.alias("rog"))
+    return g.select("user_id", "n", "cx", "cy", F.sqrt(F.col("vx") + F.col("vy")).alias("rog"))
 
 
 def venue_checkin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +203,124 @@ def checkin_venue_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         "checkin_id", "venue_id", found.alias("venue_found"), F.when(found, d).alias("distance"),
         F.when(found, d > 0.01).alias("far"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what the jobs
+# above return. CLEAN_CHECKINS_SQL is the shared definition of a clean check-in; copies
+# tied on received_time are interchangeable, and the SQL breaks such ties in the same
+# column order as the Spark aggregate so that both pick the same copy.
+CLEAN_CHECKINS_SQL = """
+clean AS (
+  SELECT * EXCLUDE (rn),
+         DATE '1970-01-01' + CAST(floor(epoch_us(checkin_time) / 86400000000) AS INTEGER) AS day
+  FROM (SELECT *, row_number() OVER (
+            PARTITION BY checkin_id
+            ORDER BY received_time, user_id NULLS FIRST, venue_id NULLS FIRST, x, y, label NULLS FIRST,
+                     checkin_time NULLS FIRST, note NULLS FIRST) AS rn
+        FROM checkins
+        WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+          AND x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90)
+  WHERE rn = 1)
+"""
+
+DUPLICATE_CHECKIN_REPORT_SQL = """
+SELECT checkin_id, count(*) AS n_rows,
+       count(DISTINCT (checkin_id, user_id, venue_id, x, y, label, checkin_time, received_time, note)) AS n_distinct_rows,
+       min(received_time) AS first_received, max(received_time) AS last_received
+FROM checkins GROUP BY checkin_id HAVING count(*) > 1
+"""
+
+LATE_CHECKIN_REPORT_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL},
+d AS (SELECT day, (epoch_us(received_time) - epoch_us(checkin_time)) / 1e6 AS delay FROM clean)
+SELECT day, count(*) AS n_checkins, count(*) FILTER (WHERE delay > 3600) AS n_late,
+       count(*) FILTER (WHERE delay < 0) AS n_early, max(delay) AS max_delay_s
+FROM d GROUP BY day
+"""
+
+GRID_DENSITY_HEATMAP_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL}
+SELECT CAST(floor(CAST(CAST(x AS VARCHAR) AS DECIMAL(38, 12)) * 100) AS INTEGER) AS cx,
+       CAST(floor(CAST(CAST(y AS VARCHAR) AS DECIMAL(38, 12)) * 100) AS INTEGER) AS cy,
+       count(*) AS n, count(DISTINCT user_id) AS n_users
+FROM clean GROUP BY 1, 2
+"""
+
+HOTSPOT_CELLS_TOP_K_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL},
+c AS (SELECT CAST(floor(CAST(CAST(x AS VARCHAR) AS DECIMAL(38, 12)) * 100) AS INTEGER) AS cx,
+             CAST(floor(CAST(CAST(y AS VARCHAR) AS DECIMAL(38, 12)) * 100) AS INTEGER) AS cy, count(*) AS n
+      FROM clean GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, cx, cy) AS INTEGER) AS rank, cx, cy, n
+FROM c QUALIFY rank <= 100
+"""
+
+WEB_MAP_TILE_COUNTS_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL},
+t AS (SELECT least(greatest(floor((x + 180) / 360 * 4096), 0), 4095) AS tx,
+             least(greatest(floor((1 - ln(tan(radians(y)) + 1 / cos(radians(y))) / pi()) / 2 * 4096), 0), 4095) AS ty
+      FROM clean WHERE abs(y) <= 85.0511287798)
+SELECT 12 AS z, CAST(tx AS INTEGER) AS tx, CAST(ty AS INTEGER) AS ty, count(*) AS n_checkins FROM t GROUP BY tx, ty
+"""
+
+VENUE_CHECKIN_COUNTS_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL}
+SELECT c.venue_id, count(*) AS n_checkins, count(DISTINCT c.user_id) AS n_users,
+       min(c.checkin_time) AS first_checkin, max(c.checkin_time) AS last_checkin,
+       any_value(v.name) AS name, any_value(v.category) AS category
+FROM clean c LEFT JOIN venues v ON c.venue_id = v.venue_id
+WHERE c.venue_id IS NOT NULL GROUP BY c.venue_id
+"""
+
+TOP_VENUES_BY_CATEGORY_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL},
+counts AS (SELECT venue_id, count(*) AS n_checkins FROM clean WHERE venue_id IS NOT NULL GROUP BY venue_id)
+SELECT v.category, CAST(row_number() OVER (PARTITION BY v.category ORDER BY c.n_checkins DESC, v.venue_id) AS INTEGER) AS rank,
+       v.venue_id, c.n_checkins
+FROM counts c JOIN venues v ON c.venue_id = v.venue_id
+WHERE v.category IS NOT NULL QUALIFY rank <= 10
+"""
+
+USER_RADIUS_OF_GYRATION_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL},
+m AS (SELECT user_id, count(*) AS n, avg(x) AS cx, avg(y) AS cy FROM clean GROUP BY user_id HAVING count(*) >= 2)
+SELECT m.user_id, m.n, m.cx, m.cy, sqrt(avg((c.x - m.cx) * (c.x - m.cx) + (c.y - m.cy) * (c.y - m.cy))) AS rog
+FROM m JOIN clean c USING (user_id) GROUP BY m.user_id, m.n, m.cx, m.cy
+"""
+
+_HAVERSINE = ("2 * 6371.0088 * asin(sqrt(least(1, pow(sin(radians({y2} - {y1}) / 2), 2)"
+              " + cos(radians({y1})) * cos(radians({y2})) * pow(sin(radians({x2} - {x1}) / 2), 2))))")
+
+USER_DAILY_TRAVEL_DISTANCE_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL},
+s AS (SELECT user_id, day, x, y,
+             lag(x) OVER w AS px, lag(y) OVER w AS py
+      FROM clean WINDOW w AS (PARTITION BY user_id, day ORDER BY checkin_time, checkin_id))
+SELECT user_id, day, count(*) AS n_checkins,
+       sum(CASE WHEN px IS NULL THEN 0 ELSE {_HAVERSINE.format(x1="px", y1="py", x2="x", y2="y")} END) AS distance_km
+FROM s GROUP BY user_id, day
+"""
+
+IMPOSSIBLE_TRAVEL_FLAGS_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL},
+s AS (SELECT user_id, checkin_id, checkin_time, x, y,
+             lag(checkin_id) OVER w AS prev_checkin_id, lag(checkin_time) OVER w AS prev_time,
+             lag(x) OVER w AS px, lag(y) OVER w AS py
+      FROM clean WINDOW w AS (PARTITION BY user_id ORDER BY checkin_time, checkin_id)),
+d AS (SELECT user_id, prev_checkin_id, checkin_id,
+             {_HAVERSINE.format(x1="px", y1="py", x2="x", y2="y")} AS distance_km,
+             (epoch_us(checkin_time) - epoch_us(prev_time)) / 1e6 AS gap_s
+      FROM s WHERE prev_checkin_id IS NOT NULL)
+SELECT user_id, prev_checkin_id, checkin_id, distance_km, gap_s,
+       CASE WHEN gap_s <> 0 THEN distance_km / (gap_s / 3600) END AS speed_kmh
+FROM d WHERE (gap_s <> 0 AND distance_km / (gap_s / 3600) > 1000) OR (gap_s = 0 AND distance_km > 1)
+"""
+
+CHECKIN_VENUE_DISTANCE_SQL = f"""
+WITH {CLEAN_CHECKINS_SQL}
+SELECT c.checkin_id, c.venue_id, v.venue_id IS NOT NULL AS venue_found,
+       CASE WHEN v.venue_id IS NOT NULL THEN sqrt((c.x - v.x) * (c.x - v.x) + (c.y - v.y) * (c.y - v.y)) END AS distance,
+       CASE WHEN v.venue_id IS NOT NULL THEN sqrt((c.x - v.x) * (c.x - v.x) + (c.y - v.y) * (c.y - v.y)) > 0.01 END AS far
+FROM clean c LEFT JOIN venues v ON c.venue_id = v.venue_id
+WHERE c.venue_id IS NOT NULL
+"""

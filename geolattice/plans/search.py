@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import geometry as G
 from ..operators import search, stats
 from ..operators.transforms import build_polygons as assemble_polygons
 from ..operators.transforms import circle_centers as centers_of
@@ -101,5 +100,33 @@ def build_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def point_geometry(x: str = "x", y: str = "y"):
-    return G.point(x, y)
+# Reference SQL (DuckDB, tables as views under their own names) for the jobs above.
+_FINITE = "x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)"
+_DIST = "sqrt((x - (-84.01)::DOUBLE) * (x - (-84.01)::DOUBLE) + (y - 34.01::DOUBLE) * (y - 34.01::DOUBLE))"
+
+RANGE_QUERY_COVERED_SQL = f"""
+SELECT checkin_id, received_time, x, y FROM checkins
+WHERE {_FINITE} AND x BETWEEN (-90.01)::DOUBLE AND (-80.01)::DOUBLE AND y BETWEEN 30.01::DOUBLE AND 40.01::DOUBLE
+"""
+
+RADIUS_QUERY_SQL = f"""
+SELECT checkin_id, received_time, {_DIST} AS distance FROM checkins
+WHERE {_FINITE} AND {_DIST} <= 0.1::DOUBLE
+"""
+
+KNN_QUERY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_DIST}, checkin_id, received_time) AS INTEGER) AS rank,
+       checkin_id, x, y, {_DIST} AS distance
+FROM checkins WHERE {_FINITE} QUALIFY rank <= 1000
+"""
+
+TOP_GEOMETRIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY x DESC, y DESC, checkin_id DESC, received_time DESC) AS INTEGER) AS rank,
+       checkin_id, x, y
+FROM checkins WHERE {_FINITE} QUALIFY rank <= 1
+"""
+
+ANALYZE_EXTENT_SQL = f"""
+SELECT min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax, count(*) AS n
+FROM checkins WHERE {_FINITE}
+"""
