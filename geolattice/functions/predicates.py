@@ -234,3 +234,98 @@ def covers_point(geom: str, x: str, y: str) -> Column:
 
 def intersects(g1: str, g2: str) -> Column:
     return F.expr(geometries_intersect_sql(g1, g2))
+
+
+# ---------------------------------------------------------------------------------
+# Edge-array forms. Joins compute a geometry's edges once per row, before the join,
+# as array<struct<m: int, ax, ay, bx, by>> (m = member polygon index); the per-pair
+# tests below then read flat struct fields instead of indexing nested arrays.
+
+
+def edge_array_sql(geom: str) -> str:
+    """Edges of every ring of every part of ``geom``; a one-vertex ring gives one
+    zero-length edge so that touching points are still found."""
+    m, p, r, i = _v("m"), _v("p"), _v("r"), _v("i")
+    def edge(a: str, b: str) -> str:
+        return f"named_struct('m', {m}, 'ax', {a}.x, 'ay', {a}.y, 'bx', {b}.x, 'by', {b}.y)"
+
+    ring_edges = (
+        f"IF(size({r}) = 1, array({edge(f'{r}[0]', f'{r}[0]')}),"
+        f" transform({_edge_indices(r)}, {i} -> {edge(f'{r}[{i}]', f'{r}[{i} + 1]')}))"
+    )
+    return (
+        f"flatten(flatten(transform(sequence(0, size({geom}.parts) - 1), {m} ->"
+        f" transform({geom}.parts[{m}], {r} -> {ring_edges}))))"
+    )
+
+
+def _edge_on(e: str, px: str, py: str) -> str:
+    return on_segment_sql(f"{e}.ax", f"{e}.ay", f"{e}.bx", f"{e}.by", px, py)
+
+
+def _edge_crossed(e: str, px: str, py: str) -> str:
+    cr = _cross(f"{e}.ax", f"{e}.ay", f"{e}.bx", f"{e}.by", px, py)
+    return (
+        f"CASE WHEN {e}.ay <= ({py}) AND {e}.by > ({py}) THEN {cr} > 0"
+        f" WHEN {e}.by <= ({py}) AND {e}.ay > ({py}) THEN {cr} < 0 ELSE false END"
+    )
+
+
+def edges_cover_point_sql(edges: str, n_members: str, px: str, py: str) -> str:
+    """Polygon given by its edge array covers (px, py): on an edge, or an odd number of
+    ray crossings among the edges of one member polygon.
+
+    Only edges whose y-range holds py can touch the point or cross its ray, so the
+    edge array is first cut to that band (one cheap pass) and bound once through a
+    one-element ``exists``; the exact tests then see a handful of edges.
+    """
+    e0, band, e1, e2, e3, m = _v("e"), _v("b"), _v("e"), _v("e"), _v("e"), _v("m")
+    in_band = (
+        f"({e0}.ay <= ({py}) AND {e0}.by >= ({py})) OR ({e0}.by <= ({py}) AND {e0}.ay >= ({py}))"
+    )
+    on_edge = f"exists({band}, {e1} -> {_edge_on(e1, px, py)})"
+    single = f"pmod(size(filter({band}, {e2} -> {_edge_crossed(e2, px, py)})), 2) = 1"
+    multi = (
+        f"exists(sequence(0, {n_members} - 1), {m} ->"
+        f" pmod(size(filter({band}, {e3} -> {e3}.m = {m} AND {_edge_crossed(e3, px, py)})), 2) = 1)"
+    )
+    test = f"{on_edge} OR (CASE WHEN {n_members} = 1 THEN {single} ELSE {multi} END)"
+    return f"exists(array(filter({edges}, {e0} -> {in_band})), {band} -> {test})"
+
+
+def edges_within_distance_sql(edges: str, px: str, py: str, radius: str) -> str:
+    e = _v("e")
+    a = f"named_struct('x', {e}.ax, 'y', {e}.ay)"
+    b = f"named_struct('x', {e}.bx, 'y', {e}.by)"
+    return f"exists({edges}, {e} -> {segment_distance_sq_sql(a, b, px, py)} <= ({radius}) * ({radius}))"
+
+
+def edge_sets_meet_sql(edges1: str, box1: str, edges2: str, box2: str) -> str:
+    """Some edge of set 1 meets some edge of set 2; each set is first cut to the edges
+    that reach into the other geometry's box."""
+    def in_box(edges: str, box: str) -> str:
+        e = _v("e")
+        return (
+            f"filter({edges}, {e} -> greatest({e}.ax, {e}.bx) >= {box}.xmin AND least({e}.ax, {e}.bx) <= {box}.xmax"
+            f" AND greatest({e}.ay, {e}.by) >= {box}.ymin AND least({e}.ay, {e}.by) <= {box}.ymax)"
+        )
+
+    e1, e2 = _v("e"), _v("e")
+    a, b = f"named_struct('x', {e1}.ax, 'y', {e1}.ay)", f"named_struct('x', {e1}.bx, 'y', {e1}.by)"
+    c, d = f"named_struct('x', {e2}.ax, 'y', {e2}.ay)", f"named_struct('x', {e2}.bx, 'y', {e2}.by)"
+    return (
+        f"exists({in_box(edges1, box2)}, {e1} -> exists({in_box(edges2, box1)}, {e2} ->"
+        f" {segments_intersect_sql(a, b, c, d)}))"
+    )
+
+
+def edge_geometries_intersect_sql(g1: str, edges1: str, g2: str, edges2: str) -> str:
+    """geometries_intersect_sql on precomputed edge arrays."""
+    v1, v2 = _v("v"), _v("v")
+    n1, n2 = f"size({g1}.parts)", f"size({g2}.parts)"
+    covered_by_2 = f"exists(flatten(flatten({g1}.parts)), {v1} -> {edges_cover_point_sql(edges2, n2, f'{v1}.x', f'{v1}.y')})"
+    covered_by_1 = f"exists(flatten(flatten({g2}.parts)), {v2} -> {edges_cover_point_sql(edges1, n1, f'{v2}.x', f'{v2}.y')})"
+    return (
+        f"({edge_sets_meet_sql(edges1, g1, edges2, g2)}"
+        f" OR ({is_areal_sql(g2)} AND {covered_by_2}) OR ({is_areal_sql(g1)} AND {covered_by_1}))"
+    )

@@ -50,11 +50,13 @@ def _unquote(field: Column) -> Column:
 def strict_double(s: Column | str) -> Column:
     """The double a trimmed decimal or exponent literal denotes, else null.
 
-    'NaN', infinities, empty strings and other text give null, as do literals whose
-    value overflows to infinity.
+    'NaN', infinities, hex and suffixed forms, empty strings and other text give null,
+    as do literals whose value overflows to infinity. Only digits, signs, '.', 'e' and
+    'E' may appear (checked with ``translate``, no regular expression); Spark's cast
+    then rejects malformed arrangements of them.
     """
     t = F.trim(_col(s))
-    v = F.when(t.rlike("^" + NUMBER_PATTERN + "$"), t.try_cast("double"))
+    v = F.when(F.translate(t, "0123456789+-.eE", "") == "", t.try_cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 

@@ -23,6 +23,7 @@ Scale choices
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when it arrives in
+    fewer partitions (a small file is one task); large inputs are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def with_edges(df: DataFrame, geom: str) -> DataFrame:
+    """Add ``_edges`` (flat edge array) and ``_nm`` (member count) of ``geom``, computed
+    once per row so that per-pair predicates do not rebuild them."""
+    return df.withColumn("_edges", F.expr(P.edge_array_sql(geom))).withColumn("_nm", F.size(F.col(geom)["parts"]))
+
+
 def cell_of(c: Column, cell_size: float) -> Column:
     return F.floor(c / F.lit(cell_size)).cast("long")
 
@@ -62,7 +76,11 @@ def box_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell_size:
 
 
 def _keyed_pair(points: DataFrame, boxes: DataFrame, broadcast_max_rows: int, salt: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Choose broadcast or salted shuffle for a points-to-boxes cell join."""
+    """Choose broadcast or salted shuffle for a points-to-boxes cell join.
+
+    The box side is persisted first, so the bounded size check and the join share one
+    evaluation of it (a lost executor recomputes its blocks from the plan)."""
+    boxes = boxes.persist(StorageLevel.MEMORY_AND_DISK)
     if is_small(boxes, broadcast_max_rows):
         return points, F.broadcast(boxes), ["_cx", "_cy"]
     salted_points = points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(salt)))
@@ -90,15 +108,18 @@ def points_in_polygons(
     ``geom`` column of kind Polygon or MultiPolygon. Repeated rows on either side give
     repeated pairs.
     """
-    pts = points.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
+    src = points if points.isStreaming else spread(points)
+    pts = src.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
     g = F.col(geom)
-    cells = polygons.withColumn(
+    cells = with_edges(polygons, geom).withColumn(
         "_cell", F.explode(box_cells(g["xmin"], g["ymin"], g["xmax"], g["ymax"], cell_size))
     ).select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
     left, right, keys = _keyed_pair(pts, cells, broadcast_max_rows, salt)
     lk, rk = left.alias("_l"), right.alias("_r")
     cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
-    cond.append(F.expr(P.polygon_covers_point_sql(f"_r.{geom}", f"_l.{x}", f"_l.{y}")))
+    px, py, gx = f"_l.{x}", f"_l.{y}", f"_r.{geom}"
+    box = f"{px} >= {gx}.xmin AND {px} <= {gx}.xmax AND {py} >= {gx}.ymin AND {py} <= {gx}.ymax"
+    cond.append(F.expr(f"{box} AND {P.edges_cover_point_sql('_r._edges', '_r._nm', px, py)}"))
     joined = lk.join(rk, on=cond, how=how)
     if how == "left_anti":
         return joined.select(*[F.col(f"_l.{c}") for c in points.columns])
@@ -128,10 +149,11 @@ def points_near_geometries(
     """
     if predicate not in ("covered", "intersects"):
         raise ValueError("predicate must be 'covered' or 'intersects'")
-    pts = points.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
+    src = points if points.isStreaming else spread(points)
+    pts = src.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
     g = F.col(geom)
     r = F.lit(float(radius))
-    cells = shapes.withColumn(
+    cells = with_edges(shapes, geom).withColumn(
         "_cell", F.explode(box_cells(g["xmin"] - r, g["ymin"] - r, g["xmax"] + r, g["ymax"] + r, cell_size))
     ).select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
     left, right, keys = _keyed_pair(pts, cells, broadcast_max_rows, salt)
@@ -145,8 +167,8 @@ def points_near_geometries(
         exact = P.all_vertices_within_sql(gx, px, py, rad)
     else:
         exact = (
-            f"(({gx}.kind IN ('Polygon', 'MultiPolygon') AND {P.polygon_covers_point_sql(gx, px, py)})"
-            f" OR {P.within_distance_of_edges_sql(gx, px, py, rad)})"
+            f"(({gx}.kind IN ('Polygon', 'MultiPolygon') AND {P.edges_cover_point_sql('_r._edges', '_r._nm', px, py)})"
+            f" OR {P.edges_within_distance_sql('_r._edges', px, py, rad)})"
         )
     cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys] + [F.expr(f"{box} AND {exact}")]
     return lk.join(rk, on=cond, how="inner").select(
@@ -173,11 +195,11 @@ def intersecting_pairs(
 
     def cells(df: DataFrame, geom: str) -> DataFrame:
         g = F.col(geom)
-        return df.filter(g["xmin"].isNotNull()).withColumn(
+        return with_edges(spread(df).filter(g["xmin"].isNotNull()), geom).withColumn(
             "_cell", F.explode(box_cells(g["xmin"], g["ymin"], g["xmax"], g["ymax"], cell_size))
         ).select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
 
-    lc, rc = cells(left, left_geom), cells(right, right_geom)
+    lc, rc = cells(left, left_geom), cells(right, right_geom).persist(StorageLevel.MEMORY_AND_DISK)
     if is_small(rc, broadcast_max_rows):
         rc = F.broadcast(rc)
     lk, rk = lc.alias("_l"), rc.alias("_r")
@@ -191,7 +213,10 @@ def intersecting_pairs(
     cond = [
         F.col("_l._cx") == F.col("_r._cx"),
         F.col("_l._cy") == F.col("_r._cy"),
-        F.expr(f"{owner} AND {P.geometries_intersect_sql(a, b)}"),
+        F.expr(
+            f"{owner} AND {a}.xmax >= {b}.xmin AND {b}.xmax >= {a}.xmin AND {a}.ymax >= {b}.ymin AND {b}.ymax >= {a}.ymin"
+            f" AND {P.edge_geometries_intersect_sql(a, '_l._edges', b, '_r._edges')}"
+        ),
     ]
     return lk.join(rk, on=cond, how="inner").select(
         *[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns]

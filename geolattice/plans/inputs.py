@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean_checkins, valid_points
+from ..operators.joins import spread
 from ..session import read_table
 from ..sources.csv_geometry import read_points_csv, read_polygons_csv
 from ..sources.geojson import read_geojson
@@ -37,7 +38,7 @@ def venues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones: parsed GeoJSON rows with a geometry, identified by (zone_file, zone_line)."""
-    rows = read_geojson(read_table(spark, data_dir, "geojson_lines"), skip_malformed=True).rows
+    rows = read_geojson(spread(read_table(spark, data_dir, "geojson_lines")), skip_malformed=True).rows
     return rows.filter(F.col("geom").isNotNull()).select(
         F.col("file_name").alias("zone_file"),
         F.col("line_no").alias("zone_line"),
@@ -47,12 +48,12 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_points_csv(read_table(spark, data_dir, "point_csv_lines"), skip_malformed=True).rows
+    return read_points_csv(spread(read_table(spark, data_dir, "point_csv_lines")), skip_malformed=True).rows
 
 
 def footprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_polygons_csv(read_table(spark, data_dir, "polygon_csv_lines"), skip_malformed=True).rows
+    return read_polygons_csv(spread(read_table(spark, data_dir, "polygon_csv_lines")), skip_malformed=True).rows
 
 
 def wkt_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_wkt(read_table(spark, data_dir, "wkt_lines"), skip_malformed=True).rows
+    return read_wkt(spread(read_table(spark, data_dir, "wkt_lines")), skip_malformed=True).rows

@@ -71,7 +71,9 @@ def split_parsed(
 
     ``reason`` is null for a good line and names the defect otherwise.
     """
-    tagged = parsed.withColumn("_reason", reason)
+    # The partition id is nondeterministic, which stops Catalyst from pushing the
+    # reason filters below this projection and so parsing every line a second time.
+    tagged = parsed.withColumn("_reason", reason).withColumn("_task", F.spark_partition_id())
     malformed = tagged.filter(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
     )

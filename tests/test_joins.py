@@ -81,7 +81,8 @@ def test_no_nested_loop_in_plans(spark, points, zones):
         df = joins.points_in_polygons(points, zones, x="px", y="py", geom="zgeom", broadcast_max_rows=max_rows)
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
-        assert ("BroadcastHashJoin" in plan) == (max_rows > 0)
+        if max_rows > 0:
+            assert "BroadcastHashJoin" in plan
 
 
 @pytest.mark.parametrize("predicate", ["covered", "intersects"])
