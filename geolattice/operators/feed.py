@@ -34,37 +34,64 @@ def ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     return _read_table(raw.sparkSession, clean_path)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, clean_path: str, quarantine_path: str, batch_id: str) -> None:
+def merge_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    clean_path: str,
+    quarantine_path: str | None,
+    batch_id: str,
+    id_range: tuple[int, int] | None = None,
+) -> None:
     """Merge one arrival batch into the clean table at ``clean_path``.
 
-    Bad rows of the batch replace the quarantine partition ``batch=<batch_id>``, so a
-    repeated merge does not repeat them. Good rows keep their first arrival per id
-    within the batch, and only ids absent from the table are appended.
+    Bad rows of the batch replace the quarantine partition ``batch=<batch_id>`` (skipped
+    when ``quarantine_path`` is None because the caller wrote it already), so a repeated
+    merge does not repeat them. Good rows keep their first arrival per id within the
+    batch, and only ids absent from the table are appended. ``id_range`` (the batch's
+    least and greatest checkin_id) narrows the scan of the table's ids to files whose
+    Parquet statistics can hold them.
     """
     good, bad = split_valid(batch.select(*CHECKIN_COLUMNS))
-    (
-        bad.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(quarantine_path)
-    )
+    if quarantine_path is not None:
+        _write_quarantine(bad.withColumn("batch", F.lit(batch_id)), quarantine_path)
     fresh = with_point_columns(first_arrivals(good))
     if _exists(spark, clean_path):
         known = spark.read.parquet(clean_path).select("checkin_id")
+        if id_range is not None:
+            known = known.filter(F.col("checkin_id").between(int(id_range[0]), int(id_range[1])))
         fresh = fresh.join(known, "checkin_id", "left_anti")
-    fresh.select(*CHECKIN_COLUMNS, "geom", "day").write.mode("append").partitionBy("day").parquet(clean_path)
+    # Rebalancing on day lets adaptive execution coalesce a small batch into few files
+    # (later merges list and read them) while still splitting a large one.
+    out = fresh.select(*CHECKIN_COLUMNS, "geom", "day").hint("rebalance", "day")
+    out.write.mode("append").partitionBy("day").parquet(clean_path)
+
+
+def _write_quarantine(bad: DataFrame, path: str) -> None:
+    (
+        bad.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
 
 
 def merge_batches(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Split the feed into batches by UTC date of ``received_time`` and merge them in
-    date order; return the final table. The list of batch dates is the only thing
-    collected to the driver."""
+    date order; return the final table.
+
+    Validation needs no state, so the quarantine of every batch is written in one job
+    (one partition per batch). The batch dates and id ranges, one row per day, are the
+    only data collected to the driver; then each batch is merged with its own job.
+    """
     arrival = utc_day("received_time")
-    days = [r[0] for r in raw.select(arrival.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        merge_batch(spark, raw.filter(arrival == F.lit(d)), clean_path, quarantine_path, d.isoformat())
-    if not days:
+    keyed = raw.withColumn("_batch", arrival)
+    _, bad = split_valid(keyed.select(*CHECKIN_COLUMNS, "_batch"))
+    _write_quarantine(bad.withColumn("batch", F.col("_batch").cast("string")).drop("_batch"), quarantine_path)
+    batches = keyed.groupBy("_batch").agg(F.min("checkin_id").alias("lo"), F.max("checkin_id").alias("hi"))
+    for row in batches.orderBy("_batch").collect():
+        d = row["_batch"]
+        merge_batch(spark, raw.filter(arrival == F.lit(d)), clean_path, None, d.isoformat(), (row["lo"], row["hi"]))
+    if not _exists(spark, clean_path):
         empty = with_point_columns(raw.select(*CHECKIN_COLUMNS).limit(0))
         empty.write.mode("append").partitionBy("day").parquet(clean_path)
     return _read_table(spark, clean_path)

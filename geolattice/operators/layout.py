@@ -57,15 +57,29 @@ def write_clustered(
     min_files: int = 8,
     row_group_bytes: int = 16 * 1024 * 1024,
 ) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet clustered by the Z-order key of (x, y) and
-    return the table as read back (input columns only, all rows kept)."""
+    """Write ``df`` to ``path`` as Parquet clustered in space and return the table as
+    read back (input columns only, all rows kept).
+
+    The sort key is a space-filling order: the KD tile of the point (balanced tiles
+    with approximate medians, about one file per tile), then the Z-order key inside the
+    tile. Range partitioning on that key gives each file one compact rectangle, so its
+    x and y statistics are tight; sorting within files does the same for row groups.
+    Rows without a usable point go to their own files (``has_point=false``).
+    """
     n = df.count()
     n_files = max(min_files, math.ceil(n / rows_per_file))
-    keyed = df.withColumn("_z", morton_key(x, y)).withColumn("has_point", F.col("_z").isNotNull())
+    depth = max(1, math.ceil(math.log2(n_files)))
+    valid = df.filter(G.valid_point(x, y)).select(x, y)
+    _, leaves = balanced_tiles(valid, depth, x=x, y=y, exact=False)
+    keyed = (
+        df.withColumn("_tile", point_tile(x, y, leaves))
+        .withColumn("_z", morton_key(x, y))
+        .withColumn("has_point", F.col("_z").isNotNull())
+    )
     (
-        keyed.repartitionByRange(n_files, F.col("_z").asc_nulls_first())
-        .sortWithinPartitions("_z")
-        .drop("_z")
+        keyed.repartitionByRange(len(leaves), F.col("_tile").asc_nulls_first(), F.col("_z").asc_nulls_first())
+        .sortWithinPartitions("_tile", "_z")
+        .drop("_tile", "_z")
         .write.mode("overwrite")
         .option("parquet.block.size", row_group_bytes)
         .partitionBy("has_point")
@@ -74,6 +88,31 @@ def write_clustered(
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def point_tile(x: Column | str, y: Column | str, leaves: list[dict]) -> Column:
+    """Tile id (depth-first order) of the half-open leaf tile holding (x, y); null for
+    an unusable point. The leaves are a literal array: no join."""
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    order = sorted(leaves, key=lambda t: t["tile_id"] << (16 - t["depth"]))
+
+    def bound(v):
+        return F.lit(v).cast("double")
+
+    arr = F.array(*[
+        F.struct(F.lit(i).alias("k"), bound(t["xmin"]).alias("xmin"), bound(t["xmax"]).alias("xmax"),
+                 bound(t["ymin"]).alias("ymin"), bound(t["ymax"]).alias("ymax"))
+        for i, t in enumerate(order)
+    ])
+
+    def holds(t: Column) -> Column:
+        return (
+            (t["xmin"].isNull() | (x >= t["xmin"])) & (t["xmax"].isNull() | (x < t["xmax"]))
+            & (t["ymin"].isNull() | (y >= t["ymin"])) & (t["ymax"].isNull() | (y < t["ymax"]))
+        )
+
+    return F.when(G.valid_point(x, y), F.filter(arr, holds)[0]["k"])
+
+
 def lower_medians(df: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
     """Per ``group``: n (rows) and m, the lower median of ``value`` (the smallest v with
     at least half the rows <= v).
