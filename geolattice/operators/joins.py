@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from ..functions import predicates as P
 
 DEFAULT_CELL_SIZE = 0.25
+# Points-in-polygons joins also clip edges to cell rows, so finer cells pay off there.
+POINT_CELL_SIZE = 0.1
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_SALT = 8
 
@@ -96,7 +98,7 @@ def points_in_polygons(
     y: str = "y",
     geom: str = "geom",
     how: str = "inner",
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float = POINT_CELL_SIZE,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     salt: int = DEFAULT_SALT,
 ) -> DataFrame:
@@ -114,6 +116,16 @@ def points_in_polygons(
     cells = with_edges(polygons, geom).withColumn(
         "_cell", F.explode(box_cells(g["xmin"], g["ymin"], g["xmax"], g["ymax"], cell_size))
     ).select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
+    # Each copy keeps only the edges whose y-range meets its cell's row: a point of the
+    # cell can neither touch nor ray-cross any other edge. The band is widened by a
+    # hair so that rounding in the cell computation never drops a needed edge.
+    pad = cell_size * 1e-6
+    lo = F.col("_cy") * F.lit(cell_size) - F.lit(pad)
+    hi = (F.col("_cy") + 1) * F.lit(cell_size) + F.lit(pad)
+    cells = cells.withColumn(
+        "_edges",
+        F.filter("_edges", lambda e: (F.greatest(e["ay"], e["by"]) >= lo) & (F.least(e["ay"], e["by"]) <= hi)),
+    )
     left, right, keys = _keyed_pair(pts, cells, broadcast_max_rows, salt)
     lk, rk = left.alias("_l"), right.alias("_r")
     cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
