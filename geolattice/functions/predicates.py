@@ -163,15 +163,25 @@ def edges_meet_sql(g1: str, g2: str) -> str:
     return f"exists({left}, {e1} -> exists({right}, {e2} -> {inner}))"
 
 
+def part_vertices_sql(geom: str) -> str:
+    """One vertex of every part of ``geom``. Once no edges of two geometries meet, a
+    connected part lies wholly inside or wholly outside the other geometry, so testing
+    one of its vertices decides for the whole part."""
+    p, q = _v("p"), _v("p")
+    return f"transform(filter({geom}.parts, {p} -> size({p}) > 0 AND size({p}[0]) > 0), {q} -> {q}[0][0])"
+
+
 def is_areal_sql(geom: str) -> str:
     return f"({geom}.kind IN ('Polygon', 'MultiPolygon'))"
 
 
 def any_vertex_covered_sql(points_of: str, polygon: str) -> str:
-    """Some vertex of ``points_of`` is covered by polygon geometry ``polygon``."""
+    """Some part of ``points_of`` has its first vertex covered by polygon geometry
+    ``polygon`` (see :func:`part_vertices_sql` for why one vertex per part suffices
+    once the edge test has failed)."""
     v = _v("v")
     return (
-        f"exists(flatten(flatten({points_of}.parts)), {v} ->"
+        f"exists({part_vertices_sql(points_of)}, {v} ->"
         f" {polygon_covers_point_sql(polygon, f'{v}.x', f'{v}.y')})"
     )
 
@@ -323,8 +333,8 @@ def edge_geometries_intersect_sql(g1: str, edges1: str, g2: str, edges2: str) ->
     """geometries_intersect_sql on precomputed edge arrays."""
     v1, v2 = _v("v"), _v("v")
     n1, n2 = f"size({g1}.parts)", f"size({g2}.parts)"
-    covered_by_2 = f"exists(flatten(flatten({g1}.parts)), {v1} -> {edges_cover_point_sql(edges2, n2, f'{v1}.x', f'{v1}.y')})"
-    covered_by_1 = f"exists(flatten(flatten({g2}.parts)), {v2} -> {edges_cover_point_sql(edges1, n1, f'{v2}.x', f'{v2}.y')})"
+    covered_by_2 = f"exists({part_vertices_sql(g1)}, {v1} -> {edges_cover_point_sql(edges2, n2, f'{v1}.x', f'{v1}.y')})"
+    covered_by_1 = f"exists({part_vertices_sql(g2)}, {v2} -> {edges_cover_point_sql(edges1, n1, f'{v2}.x', f'{v2}.y')})"
     return (
         f"({edge_sets_meet_sql(edges1, g1, edges2, g2)}"
         f" OR ({is_areal_sql(g2)} AND {covered_by_2}) OR ({is_areal_sql(g1)} AND {covered_by_1}))"
