@@ -56,7 +56,8 @@ def merge_batch(
         _write_quarantine(bad.withColumn("batch", F.lit(batch_id)), quarantine_path)
     fresh = with_point_columns(first_arrivals(good))
     if _exists(spark, clean_path):
-        known = spark.read.parquet(clean_path).select("checkin_id")
+        # Only the key is read, with its type given, so no footer has to be inferred.
+        known = spark.read.schema("checkin_id long, day date").parquet(clean_path).select("checkin_id")
         if id_range is not None:
             known = known.filter(F.col("checkin_id").between(int(id_range[0]), int(id_range[1])))
         fresh = fresh.join(known, "checkin_id", "left_anti")
