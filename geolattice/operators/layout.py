@@ -61,7 +61,7 @@ def write_clustered(
     read back (input columns only, all rows kept).
 
     The sort key is a space-filling order: the KD tile of the point (balanced tiles
-    with approximate medians, about one file per tile), then the Z-order key inside the
+    by exact medians, so the layout is repeatable; about one file per tile), then the Z-order key inside the
     tile. Range partitioning on that key gives each file one compact rectangle, so its
     x and y statistics are tight; sorting within files does the same for row groups.
     Rows without a usable point go to their own files (``has_point=false``).
@@ -70,7 +70,7 @@ def write_clustered(
     n_files = max(min_files, math.ceil(n / rows_per_file))
     depth = max(1, math.ceil(math.log2(n_files)))
     valid = df.filter(G.valid_point(x, y)).select(x, y)
-    _, leaves = balanced_tiles(valid, depth, x=x, y=y, exact=False)
+    _, leaves = balanced_tiles(valid, depth, x=x, y=y, exact=True)
     keyed = (
         df.withColumn("_tile", point_tile(x, y, leaves))
         .withColumn("_z", morton_key(x, y))

@@ -95,4 +95,4 @@ def test_clustered_copy_answers_range_queries_and_skips_files(spark, data_root):
                 total += 1
                 if sx.max >= window["xmin"] and sx.min <= window["xmax"] and sy.max >= window["ymin"] and sy.min <= window["ymax"]:
                     hit += 1
-    assert total >= 16 and hit <= total // 3
+    assert total >= 16 and hit <= total // 3, (hit, total)
