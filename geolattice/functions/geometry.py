@@ -129,3 +129,15 @@ def is_finite(c: Column | str) -> Column:
 
 def valid_point(x: Column | str, y: Column | str) -> Column:
     return is_finite(x) & is_finite(y)
+
+
+def pinned(c: Column) -> Column:
+    """``c`` behind an always-true but nondeterministic guard.
+
+    Catalyst inlines a projected struct into every field access of the projection
+    above it, and pushes filters below projections by substituting their expressions.
+    When the consumer is a loop of higher-order functions, either rewrite repeats an
+    expensive parse for every loop step. A nondeterministic guard stops both, so the
+    expression is evaluated once per row where it is projected.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
