@@ -13,13 +13,13 @@ from ..operators.transforms import transform_crs
 from ..session import read_table
 from . import inputs
 
-# The reference rectangle window: x from -90.01 to -80.01, y from 30.01 to 40.01.
+# The standard rectangle window of the range jobs: x from -90.01 to -80.01, y from 30.01 to 40.01.
 WINDOW = {"xmin": -90.01, "xmax": -80.01, "ymin": 30.01, "ymax": 40.01}
-# The reference query point and parameters for the radius and kNN queries.
+# The query point and parameters of the radius and nearest-neighbour jobs.
 QUERY_POINT = (-84.01, 34.01)
 RADIUS = 0.1
 KNN_K = 1000
-# The reference polygon window, the square with corners (0, 0) and (4, 4).
+# The polygon window of the polygon range job: the square with corners (0, 0) and (4, 4).
 POLYGON_WINDOW = [(0.0, 0.0), (0.0, 4.0), (4.0, 4.0), (4.0, 0.0), (0.0, 0.0)]
 
 
