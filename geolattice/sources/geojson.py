@@ -27,7 +27,7 @@ _GEOJSON_KINDS = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineStri
 
 
 def _vertices(positions: Column) -> Column:
-    return F.transform(positions, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
+    return F.transform(positions, lambda p: F.struct(F.get(p, 0).alias("x"), F.get(p, 1).alias("y")))
 
 
 def _closed(ring: Column) -> Column:
