@@ -38,9 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into ``spark.checkpoint.dir``."""
+    """Make sure the SparkContext checkpoints into ``spark.checkpoint.dir`` (set once;
+    each call of ``setCheckpointDir`` would start a new sub-folder)."""
     root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
