@@ -329,13 +329,51 @@ def edge_sets_meet_sql(edges1: str, box1: str, edges2: str, box2: str) -> str:
     )
 
 
-def edge_geometries_intersect_sql(g1: str, edges1: str, g2: str, edges2: str) -> str:
-    """geometries_intersect_sql on precomputed edge arrays."""
+def edge_geometries_intersect_sql(
+    g1: str, edges1: str, g2: str, edges2: str, bands1: str | None = None, bands2: str | None = None,
+    band: float | None = None,
+) -> str:
+    """geometries_intersect_sql on precomputed edge arrays (and, when given, the edge
+    bands of :func:`edge_bands_sql`, which make the edge-pair test much shorter)."""
     v1, v2 = _v("v"), _v("v")
     n1, n2 = f"size({g1}.parts)", f"size({g2}.parts)"
     covered_by_2 = f"exists({part_vertices_sql(g1)}, {v1} -> {edges_cover_point_sql(edges2, n2, f'{v1}.x', f'{v1}.y')})"
     covered_by_1 = f"exists({part_vertices_sql(g2)}, {v2} -> {edges_cover_point_sql(edges1, n1, f'{v2}.x', f'{v2}.y')})"
+    meet = (
+        banded_edge_sets_meet_sql(bands1, g1, bands2, g2, band)
+        if bands1 is not None and bands2 is not None and band is not None
+        else edge_sets_meet_sql(edges1, g1, edges2, g2)
+    )
+    return f"({meet} OR ({is_areal_sql(g2)} AND {covered_by_2}) OR ({is_areal_sql(g1)} AND {covered_by_1}))"
+
+
+def edge_bands_sql(edges: str, geom: str, band: float) -> str:
+    """map<long, array<edge>>: the edges of ``geom`` overlapping each horizontal band
+    [k * band, (k + 1) * band] (widened by a hair), for k over the geometry's y-range.
+    Built once per geometry so that pair tests compare only edges of shared bands."""
+    k, e = _v("k"), _v("e")
+    b = repr(float(band)) + "D"
+    pad = repr(float(band) * 1e-6) + "D"
+    lo, hi = f"CAST(floor({geom}.ymin / {b}) AS BIGINT)", f"CAST(floor({geom}.ymax / {b}) AS BIGINT)"
+    in_band = (
+        f"greatest({e}.ay, {e}.by) >= {k} * {b} - {pad} AND least({e}.ay, {e}.by) <= ({k} + 1) * {b} + {pad}"
+    )
+    return f"map_from_entries(transform(sequence({lo}, {hi}), {k} -> struct({k}, filter({edges}, {e} -> {in_band}))))"
+
+
+def banded_edge_sets_meet_sql(bands1: str, g1: str, bands2: str, g2: str, band: float) -> str:
+    """Some edge of geometry 1 meets some edge of geometry 2, comparing only edges that
+    share a band inside the two boxes' common y-range. A shared point lies in one band
+    that both of its edges overlap, so no meeting is missed."""
+    k, e1, e2 = _v("k"), _v("e"), _v("e")
+    b = repr(float(band)) + "D"
+    lo = f"CAST(floor(greatest({g1}.ymin, {g2}.ymin) / {b}) AS BIGINT)"
+    hi = f"CAST(floor(least({g1}.ymax, {g2}.ymax) / {b}) AS BIGINT)"
+    a, bb = f"named_struct('x', {e1}.ax, 'y', {e1}.ay)", f"named_struct('x', {e1}.bx, 'y', {e1}.by)"
+    c, d = f"named_struct('x', {e2}.ax, 'y', {e2}.ay)", f"named_struct('x', {e2}.bx, 'y', {e2}.by)"
+    empty = "CAST(array() AS ARRAY<STRUCT<m: INT, ax: DOUBLE, ay: DOUBLE, bx: DOUBLE, by: DOUBLE>>)"
     return (
-        f"({edge_sets_meet_sql(edges1, g1, edges2, g2)}"
-        f" OR ({is_areal_sql(g2)} AND {covered_by_2}) OR ({is_areal_sql(g1)} AND {covered_by_1}))"
+        f"({lo} <= {hi} AND exists(sequence({lo}, {hi}), {k} ->"
+        f" exists(coalesce(try_element_at({bands1}, {k}), {empty}), {e1} ->"
+        f" exists(coalesce(try_element_at({bands2}, {k}), {empty}), {e2} -> {segments_intersect_sql(a, bb, c, d)}))))"
     )

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import predicates as P
+from ..functions.geometry import pinned
 
 DEFAULT_CELL_SIZE = 0.25
 # Points-in-polygons joins also clip edges to cell rows, so finer cells pay off there.
@@ -205,9 +206,13 @@ def intersecting_pairs(
     rows still give repeated pairs). Geometries with a null or empty box never match.
     """
 
+    band = cell_size / 16
+
     def cells(df: DataFrame, geom: str) -> DataFrame:
         g = F.col(geom)
-        return with_edges(spread(df).filter(g["xmin"].isNotNull()), geom).withColumn(
+        edged = with_edges(spread(df).filter(g["xmin"].isNotNull()), geom)
+        edged = edged.withColumn("_bands", pinned(F.expr(P.edge_bands_sql("_edges", geom, band))))
+        return edged.withColumn(
             "_cell", F.explode(box_cells(g["xmin"], g["ymin"], g["xmax"], g["ymax"], cell_size))
         ).select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
 
@@ -227,7 +232,7 @@ def intersecting_pairs(
         F.col("_l._cy") == F.col("_r._cy"),
         F.expr(
             f"{owner} AND {a}.xmax >= {b}.xmin AND {b}.xmax >= {a}.xmin AND {a}.ymax >= {b}.ymin AND {b}.ymax >= {a}.ymin"
-            f" AND {P.edge_geometries_intersect_sql(a, '_l._edges', b, '_r._edges')}"
+            f" AND {P.edge_geometries_intersect_sql(a, '_l._edges', b, '_r._edges', '_l._bands', '_r._bands', band)}"
         ),
     ]
     return lk.join(rk, on=cond, how="inner").select(
