@@ -187,3 +187,20 @@ def test_shapefile_split_across_tasks(spark):
     assert zones[2].geom.kind == "Point" and zones[2].geom.xmin == 3.0
     assert zones[3].geom is None and zones[3].name is None
     assert (zones[4].name, zones[4].pop) == ("e", 50)
+
+
+def test_read_csv_table_and_to_spatial_table(spark):
+    from geolattice.sources.csv_table import read_csv_table, to_spatial_table
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(d, "points.csv"), "w") as f:
+        f.write("-88.388954,32.324142,hotel\n-88.221102,32.35078,gas\n")
+    df = read_csv_table(spark, d, "points_view")
+    assert df.columns == ["_c0", "_c1", "_c2"] and dict(df.dtypes)["_c0"] == "string"
+    register_st_point(spark)
+    pts = spark.sql("SELECT ST_Point(CAST(_c0 AS DOUBLE), CAST(_c1 AS DOUBLE)) AS p, _c2 AS label FROM points_view")
+    spatial = to_spatial_table(pts, "p", "label")
+    assert spatial.columns == ["geom", "label"]
+    assert sorted(r.label for r in spatial.collect()) == ["gas", "hotel"]
+    with pytest.raises(TypeError):
+        to_spatial_table(pts, "label")
