@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.geometry import pinned
+
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
 
@@ -71,9 +73,10 @@ def split_parsed(
 
     ``reason`` is null for a good line and names the defect otherwise.
     """
-    # The partition id is nondeterministic, which stops Catalyst from pushing the
-    # reason filters below this projection and so parsing every line a second time.
-    tagged = parsed.withColumn("_reason", reason).withColumn("_task", F.spark_partition_id())
+    # Pinned: the filters on the reason stay above this projection instead of being
+    # pushed (with the whole parse) below a preceding repartition into the scan, and
+    # each line is parsed once.
+    tagged = parsed.withColumn("_reason", pinned(reason))
     malformed = tagged.filter(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
     )
