@@ -27,8 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NONE = np.iinfo(np.int32).max
 LONG = 128  # bytes; longer pieces get a tree of their own
-CHUNK_CHARS = 2_000_000
-KNOWN_PIECES = 800_000
+CHUNK_CHARS = 500_000
+KNOWN_PIECES = 300_000
 
 
 class Codec:

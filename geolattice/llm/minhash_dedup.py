@@ -7,9 +7,10 @@ share such a key with probability ``s`` to the power ``PER_CLASS``, independentl
 class, so the chance that a pair at the threshold shares none of the ``CLASSES`` keys is
 below one in a hundred million, while texts that merely share a passage rarely meet.
 
-Texts with equal sets are one entry. Each list first compares its entries with its least
-one, which settles groups of copies in one comparison each. Only where a list still holds
-entries of several groups are those outside its largest group compared with the rest.
+Texts with equal sets are one entry. Each list first compares its entries with its most
+central one, which settles groups of copies in one comparison each. Only where a list still holds
+entries of several groups are those outside its largest group compared with the rest, and
+large families of edited copies are compared by their edits alone.
 Each comparison estimates similarity from the union of the two sketches and then confirms
 it on the full sets.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -34,6 +35,8 @@ PER_CLASS = 4
 UNION_SKETCH = 64
 # Standard deviations by which an estimate may fall short before a pair is given up.
 SLACK = 7
+# Entries that one head may own before they are compared by their edits.
+FEW = 16
 
 
 def shingle_set(text: str | None, size: int, table: WordTable) -> np.ndarray:
@@ -116,6 +119,56 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(seen >= least * F.size(union)).filter(100 * shared >= percent * (total - shared)).select("a", "b")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return connected_components(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct(), edges)
+
+
+def _owners(headed: DataFrame) -> DataFrame:
+    """(id, owner): the most central head among an entry's lists, where it owns many."""
+    most = (
+        headed.groupBy("id").agg(F.max(F.struct("head_met", "head")).alias("m")).select("id", F.col("m.head").alias("owner"))
+    )
+    large = most.groupBy("owner").agg(F.count("*").alias("owned")).filter(F.col("owned") > FEW).select("owner")
+    return most.join(large, "owner")
+
+
+def _alike_edits(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs among the entries of one owner that may be linked though not both are linked
+    to the owner.
+
+    Copies edited in different places share most of their text, so their texts are no
+    help in telling them apart; their edits are. An entry's edits are the shingles that
+    only it or only the owner has, and two entries differ in exactly the edits that they
+    do not share. Two linked entries that are not both linked to the owner must share
+    edits, and with each entry's edits sorted from rare to common, one of them lies among
+    the first few of both: up to half the difference allowed for the one with fewer edits,
+    up to all of it for the other.
+    """
+    own = sets.select("id", "shingles")
+    base = sets.select(F.col("id").alias("owner"), F.col("shingles").alias("base"))
+    edits = F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles"))
+    edited = members.join(own, "id").join(base, "owner").select("owner", "id", "n", "group", edits.alias("edits"))
+    each = edited.select("owner", "id", "n", "group", F.size("edits").alias("m"), F.explode("edits").alias("edit"))
+    each = stored(each, "edits")
+    common = each.groupBy("owner", "edit").agg(F.count("*").alias("users"))
+    order = Window.partitionBy("owner", "id").orderBy("users", "edit")
+    allowed = F.floor(F.col("n") * (100 - percent) / percent)
+    first = (
+        each.join(common, ["owner", "edit"])
+        .withColumn("place", F.row_number().over(order))
+        .filter((F.col("place") <= allowed + 1) & (F.col("users") > 1))
+        .withColumn("early", F.col("place") <= F.floor(allowed / 2) + 1)
+    )
+    fewer = first.filter("early").select("owner", "edit", "id", "n", "group", "m")
+    more = first.select("owner", "edit", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "group", "m")))
+    return (
+        fewer.join(more, ["owner", "edit"])
+        .filter((F.col("m") <= F.col("m2")) & (F.col("group") != F.col("group2")) & _near_sizes("n", "n2", percent))
+        .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
+    )
+
+
 def near_duplicates(df: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``df``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -137,13 +190,17 @@ def near_duplicates(df: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         .select("digest", F.col("e.doc_id").alias("id"), "e.n", "e.keys")
     )
     listed = entries.select("id", "n", F.explode("keys").alias("key"))
+    shared = listed.groupBy("key").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
+    lists = stored(listed.join(shared, "key"), "lists")
+    # The entry that meets most others heads a list: in a group of edited copies, that is
+    # the text they were made from, or the nearest to it.
+    met = lists.groupBy("id").agg(F.sum("size").alias("met"))
     heads = (
-        listed.groupBy("key")
-        .agg(F.min(F.struct("id", "n")).alias("head"), F.max("id").alias("most"))
-        .filter(F.col("head.id") != F.col("most"))
-        .select("key", F.col("head.id").alias("head"), F.col("head.n").alias("head_n"))
+        lists.join(met, "id")
+        .groupBy("key")
+        .agg(F.max(F.struct("met", "id", "n")).alias("head"))
+        .select("key", F.col("head.id").alias("head"), F.col("head.n").alias("head_n"), F.col("head.met").alias("head_met"))
     )
-    lists = stored(listed.join(heads, "key"), "lists")
     partners = lists.select("id").distinct()
     sets = stored(
         df.select(F.col("doc_id").alias("id"), "text").join(partners, "id").select(
@@ -152,37 +209,45 @@ def near_duplicates(df: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         "shingles",
     )
     with_head = (
-        lists.filter((F.col("id") != F.col("head")) & _near_sizes("n", "head_n", percent))
-        .select(F.col("head").alias("a"), F.col("id").alias("b"))
+        lists.join(heads, "key")
+        .filter((F.col("id") != F.col("head")) & _near_sizes("n", "head_n", percent))
+        .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
         .distinct()
     )
     links = stored(_linked(with_head, sets, percent), "head-links")
-    # Entries linked to the same head are settled among themselves.
-    group = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("group"))
-    grouped = lists.select("key", "id", "n").join(group, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    # What is already connected needs no further comparison.
+    group = _components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    owner = _owners(lists.join(heads, "key"))
+    grouped = stored(
+        lists.select("key", "id", "n")
+        .join(group, "id", "left")
+        .join(owner, "id", "left")
+        .withColumn("group", F.coalesce("group", "id"))
+        .withColumn("tag", F.struct(F.col("owner").isNotNull().alias("owned"), F.coalesce("owner", "group").alias("by"))),
+        "grouped",
+    )
+    members = grouped.filter(F.col("owner").isNotNull()).select("owner", "id", "n", "group").distinct()
     mixed_lists = (
-        grouped.groupBy("key", "group")
+        grouped.groupBy("key", "tag")
         .agg(F.count("*").alias("size"))
         .groupBy("key")
-        .agg(F.max(F.struct("size", "group")).alias("top"), F.count("*").alias("groups"))
-        .filter(F.col("groups") > 1)
-        .select("key", F.col("top.group").alias("top"))
+        .agg(F.max(F.struct("size", "tag")).alias("top"), F.count("*").alias("tags"))
+        .filter(F.col("tags") > 1)
+        .select("key", F.col("top.tag").alias("top"))
     )
     open_lists = grouped.join(mixed_lists, "key")
-    left = open_lists.filter(F.col("group") != F.col("top")).select("key", "id", "n", "group")
-    right = open_lists.select("key", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("group").alias("group2"))
+    left = open_lists.filter(F.col("tag") != F.col("top")).select("key", "id", "n", "group", "tag")
+    right = open_lists.select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "group", "tag")))
     across = (
         left.join(right, "key")
-        .filter((F.col("group") != F.col("group2")) & _near_sizes("n", "n2", percent))
+        .filter((F.col("group") != F.col("group2")) & (F.col("tag") != F.col("tag2")) & _near_sizes("n", "n2", percent))
         .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
+        .union(_alike_edits(members, sets, percent))
         .distinct()
         .join(links, ["a", "b"], "left_anti")
         .join(with_head, ["a", "b"], "left_anti")
     )
-    edges = links.unionByName(_linked(across, sets, percent)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    edges = stored(edges, "links")
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    components = connected_components(nodes, edges)
+    components = _components(stored(links.unionByName(_linked(across, sets, percent)), "links"))
     named = (
         entries.select("digest", "id")
         .join(components.withColumnRenamed("node", "id"), "id", "left")
