@@ -69,7 +69,8 @@ def decimal_cell(c: Column | str, cells_per_degree: int) -> Column:
     double is slightly below or above the decimal); going through a decimal keeps the
     cell boundaries exact at 1 / cells_per_degree. Returns an int.
     """
-    dec = _col(c).try_cast("decimal(38,12)")
+    # 24 decimals hold every digit of a coordinate, and the product keeps them all.
+    dec = _col(c).try_cast("decimal(28,24)")
     return F.floor(dec * F.lit(cells_per_degree)).cast("int")
 
 

@@ -43,7 +43,7 @@ def split_csv(line: Column | str, sep: str = ",") -> Column:
 def _unquote(field: Column) -> Column:
     t = F.trim(field)
     quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.regexp_replace(F.substring(t, 2, 1_000_000_000), r'"$', "")
+    inner = F.regexp_replace(F.substr(t, F.lit(2)), r'"$', "")
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(t)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``nodes`` (column ``node``).
 
     ``edges`` has columns ``src`` and ``dst`` of the node type and is treated as
@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.filter(F.col("src") != F.col("dst")).dropDuplicates())
     labels = cut_lineage(nodes.select("node").dropDuplicates().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         # Least label among each node's neighbours.
         nb = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("nb_label")

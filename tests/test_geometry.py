@@ -95,12 +95,12 @@ def test_decimal_cells_are_exact(spark):
 
 
 def test_mercator_round_trip_and_limits(spark):
-    df = spark.createDataFrame([(-88.388954, 32.324142), (0.0, 0.0), (180.0, 89.9), (10.0, 90.0), (None, 1.0)], "x double, y double")
+    df = spark.createDataFrame([(-71.25, 12.5), (0.0, 0.0), (180.0, 89.9), (10.0, 90.0), (None, 1.0)], "x double, y double")
     mx, my = to_web_mercator("x", "y")
     out = df.select("x", "y", mx.alias("mx"), my.alias("my"))
     back_x, back_y = from_web_mercator("mx", "my")
     rows = out.select("x", "y", "mx", "my", back_x.alias("bx"), back_y.alias("by")).collect()
-    lon, lat = math.radians(-88.388954), math.radians(32.324142)
+    lon, lat = math.radians(-71.25), math.radians(12.5)
     assert rows[0]["mx"] == pytest.approx(6378137.0 * lon, rel=1e-12)
     assert rows[0]["my"] == pytest.approx(6378137.0 * math.log(math.tan(math.pi / 4 + lat / 2)), rel=1e-12)
     assert rows[1]["mx"] == 0.0 and rows[1]["my"] == pytest.approx(0.0, abs=1e-6)
@@ -114,3 +114,8 @@ def test_haversine(spark):
     km = df.select(haversine_km("a", "b", "c", "d")).first()[0]
     assert km == pytest.approx(111.195, abs=0.01)
     assert df.select(haversine_km("a", "b", "a", "b")).first()[0] == 0.0
+
+
+def test_grid_cells_use_every_digit(spark):
+    df = spark.createDataFrame([(33.75999999999999,), (33.76,), (-85.47,), (None,)], "x double")
+    assert [r[0] for r in df.select(decimal_cell("x", 100)).collect()] == [3375, 3376, -8547, None]

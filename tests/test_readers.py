@@ -24,7 +24,7 @@ def lines(spark, *texts):
 def test_point_csv(spark):
     df = lines(
         spark,
-        "-88.388954,32.324142,hotel",
+        "-71.25,12.5,hotel",
         " -88.2 , 32.3 ,gas ",
         '1e1,2.5E-1,"cafe, bar",x\r',
         "",
@@ -40,7 +40,7 @@ def test_point_csv(spark):
     assert (rows[2].x, rows[2].y, rows[2].attributes) == (-88.2, 32.3, ["gas"])
     assert (rows[3].x, rows[3].y, rows[3].attributes) == (10.0, 0.25, ["cafe, bar", "x"])
     assert rows[9].attributes == []
-    assert rows[1].geom.kind == "Point" and rows[1].geom.xmin == rows[1].geom.xmax == -88.388954
+    assert rows[1].geom.kind == "Point" and rows[1].geom.xmin == rows[1].geom.xmax == -71.25
     assert sorted(r.line_no for r in res.malformed.collect()) == [5, 6, 7, 8]
 
 
@@ -194,7 +194,7 @@ def test_read_csv_table_and_to_spatial_table(spark):
 
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(d, "points.csv"), "w") as f:
-        f.write("-88.388954,32.324142,hotel\n-88.221102,32.35078,gas\n")
+        f.write("-71.25,12.5,hotel\n-70.75,13.125,gas\n")
     df = read_csv_table(spark, d, "points_view")
     assert df.columns == ["_c0", "_c1", "_c2"] and dict(df.dtypes)["_c0"] == "string"
     register_st_point(spark)
