@@ -40,7 +40,7 @@ def test_secrets(spark):
     # Made-up credentials, for this test only.
     body = "a1B2c3" * 5
     good = "ghp_" + body + secret_scan.checksum(body.encode()).decode()
-    texts = [*ODD, f"é password = 'abcdef' {good} ghp_{'a' * 36}", "tokentoken=abc API_KEY: zzzzzz AKIA" + "A1" * 8 + " " + "0f" * 12]
+    texts = [*ODD, f"é password = 'abcdef' {good} ghp_{'z' * 36}", "tokentoken=abc API_KEY: zzzzzz AKIA" + "A1" * 8 + " " + "0f" * 12]
     rows = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.scan_secrets(frame(spark, texts)).collect()}
     assert all(rows[i] == [] for i in range(4))
     assert rows[4] == [("hex", 0, 3000)] and rows[5] == [("hex", 0, 1800)]
