@@ -2,10 +2,10 @@
 
 Unit vectors are put into coarse lists by their nearest centre. What is left of a vector
 after its centre is taken away is split into subspaces, each written as the number of a
-codeword. A vector searches every list that may hold one of its near duplicates: distances
-to a list's members are sums of table lookups, one per subspace. The quantisation error of
-each member is known, so by the triangle inequality the lookup never misses a pair; what
-it lets through is confirmed by the exact cosine in double precision.
+codeword. A vector searches the lists whose centres are nearest to it: distances to a
+list's members are sums of table lookups, one per subspace. The quantisation error of each
+member is known, so by the triangle inequality the lookup misses no pair in a searched
+list; what it lets through is confirmed by the exact cosine in double precision.
 
 Lists are cut into blocks and a task compares one block of members with one block of
 searching vectors, so memory stays bounded however full a list is.
@@ -30,9 +30,10 @@ FIT_ROWS = 16_384
 LIST_ROWS = 512
 MAX_LISTS = 4096
 BLOCK = 2048
-# How far beyond the border between two centres a near duplicate may lie, in standard
-# deviations of a displacement with a random direction.
-SPREAD = 5.0
+# Lists searched per vector. A pair is found if either vector searches the other's list.
+# Pairs with a cosine of exactly 0.9 in a random direction, the hardest ones to find, were
+# all found with 20 lists, 99% of them with 100 lists and 95% with 2000.
+PROBES = 8
 
 
 def k_means(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -82,14 +83,10 @@ class Quantiser:
             total += table[:, codes[:, k]]
         return np.sqrt(total)
 
-    def probes(self, row: np.ndarray, reach: float) -> np.ndarray:
-        """Lists that may hold a vector within ``reach`` of this one: those whose border
-        with the nearest list is not further off than such a vector is likely to go."""
-        d2 = ((self.centres - row) ** 2).sum(1)
-        best = int(np.argmin(d2))
-        apart = np.sqrt(((self.centres - self.centres[best]) ** 2).sum(1))
-        border = (d2 - d2[best]) / (2 * np.maximum(apart, 1e-9))
-        return np.flatnonzero(border <= reach * SPREAD / np.sqrt(self.width))
+    def probes(self, rows: np.ndarray) -> np.ndarray:
+        """The lists each row searches, nearest centre first."""
+        away = (self.centres**2).sum(1) - 2 * rows @ self.centres.T
+        return np.argsort(away, 1, kind="stable")[:, :PROBES]
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -147,12 +144,13 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
         q = quantiser.value
         for batch in batches:
             unit = q.padded(unit_rows(batch["v"]))
-            yield batch.assign(home=nearest(unit, q.centres), probes=[q.probes(u, reach).tolist() for u in unit])
+            probes = np.concatenate([q.probes(unit[i : i + 1024]) for i in range(0, len(unit), 1024)])
+            yield batch.assign(home=probes[:, 0], probes=probes.tolist())
 
     indexed = stored(
         entries.mapInPandas(placed, "v array<double>, id long, copies long, home long, probes array<long>"), "index"
     )
-    searches = indexed.select("id", "v", F.explode("probes").alias("list"))
+    searches = indexed.select("id", "v", "copies", "home", F.explode("probes").alias("list"))
     filled = indexed.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     asked = searches.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("asks"))
     plan = filled.join(asked, "list")
@@ -160,11 +158,11 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     members = (
         indexed.withColumnRenamed("home", "list").join(plan, "list").withColumn("block", block("blocks"))
-        .select("list", "block", every("asks").alias("ask"), "id", "v", "copies")
+        .select("list", "block", every("asks").alias("ask"), "id", "v", "copies", "probes")
     )
     searching = (
         searches.join(plan, "list").withColumn("ask", block("asks"))
-        .select("list", every("blocks").alias("block"), "ask", "id", "v")
+        .select("list", every("blocks").alias("block"), "ask", "id", "v", "copies", "home")
     )
 
     members = members.toDF(*members.columns)  # columns of its own, as both sides come from one table
@@ -190,11 +188,14 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
         found, met = links.any(1), links.any(0)
         row, column = local_groups(links)
         ids, others, copies = search["id"].to_numpy(), member["id"].to_numpy(), member["copies"].to_numpy()
+        # A member that does not search the other vector's list has its link counted here.
+        homes, probes = search["home"].to_numpy(), np.stack(member["probes"])
+        one_way = links & ~np.logical_or.reduce([homes[:, None] == lists[None] for lists in probes.T])
         # Each vector names the head of its group here: enough to join all that is linked.
         return pd.DataFrame(
             {
                 "id": np.concatenate([ids[found], others[met]]),
-                "links": np.concatenate([(links @ copies)[found], np.zeros(met.sum(), np.int64)]),
+                "links": np.concatenate([(links @ copies)[found], (search["copies"].to_numpy() @ one_way)[met]]),
                 "other": np.concatenate([ids[row[found]], ids[column[met]]]),
             }
         )

@@ -109,3 +109,19 @@ def test_embeddings_against_brute_force(spark):
         else:
             assert (r.n_links, r.component_id) == (near[r.vec_id].sum(), want[r.vec_id])
     assert similar_vectors(df.limit(0)).count() == 0
+
+
+def test_embeddings_in_many_lists(spark, monkeypatch):
+    monkeypatch.setattr("geolattice.llm.embedding_dedup.LIST_ROWS", 16)
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(400, 16))
+    rows = np.concatenate([rows, rows[:200] + rng.normal(0, 0.4, (200, 16))])
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in similar_vectors(df).collect()}
+    assert all(links[i] <= n for i, n in enumerate(near.sum(1)))
+    assert sum(links.values()) >= 0.9 * near.sum()
+    # Nearly every link here is between two vectors only, so both must have counted it.
+    assert sum(links.values()) % 2 == 0
