@@ -65,7 +65,8 @@ def read_geojson(
     coordinates of the wrong shape, or a polygon ring that is not closed or has fewer
     than four positions.
     """
-    text = F.trim(F.regexp_replace(F.trim(F.col("line")), r",$", ""))
+    space = F.lit(" \t\r\n\x0b\x0c")
+    text = F.btrim(F.regexp_replace(F.btrim(F.col("line"), space), r",$", ""), space)
     schema = T.StructType(
         [
             T.StructField("type", T.StringType()),
@@ -77,6 +78,10 @@ def read_geojson(
         ]
     )
     j = F.from_json(text, schema)
+    # Spark's parser stops at the end of the object. With an end mark after it in a list,
+    # any text in between breaks the list or changes its length.
+    marked = F.from_json(F.concat(F.lit("["), F.col("_t"), F.lit(',{"type":"end"}]')), "array<struct<type:string>>")
+    alone = F.coalesce((F.size(marked) == 2) & (F.get(marked, 1)["type"] == "end"), F.lit(False))
     base = lines.select("file_name", "line_no", "line", text.alias("_t"), j.alias("_j"))
     gtype = F.col("_j.geometry.type")
     parts = F.when(gtype.isNotNull(), geojson_parts(gtype, F.col("_j.geometry.coordinates")))
@@ -86,7 +91,7 @@ def read_geojson(
     areal = gtype.isin("Polygon", "MultiPolygon")
     has_geometry = F.col("_j.geometry").isNotNull()
     reason = (
-        F.when(~F.col("_t").startswith("{") | F.col("_j").isNull(), F.lit("not a JSON object"))
+        F.when(~F.col("_t").startswith("{") | F.col("_j").isNull() | ~alone, F.lit("not a JSON object"))
         .when(F.col("_j.type").isNull() | (F.col("_j.type") != "Feature"), F.lit("not a Feature"))
         .when(has_geometry & ~gtype.isin(*_GEOJSON_KINDS), F.lit("unknown geometry type"))
         .when(has_geometry & p.isNull(), F.lit("coordinates of the wrong shape"))

@@ -204,3 +204,31 @@ def test_read_csv_table_and_to_spatial_table(spark):
     assert sorted(r.label for r in spatial.collect()) == ["gas", "hotel"]
     with pytest.raises(TypeError):
         to_spatial_table(pts, "label")
+
+
+def test_wkt_members_of_mixed_depth_are_malformed(spark):
+    ring, far = "(0 0, 0 1, 1 1, 0 0)", "(5 5, 5 6, 6 6, 5 5)"
+    good = [f"POLYGON ({ring}, {far})", f"MULTIPOLYGON (({ring}, {far}), ({far}))", "MULTIPOINT ((1 2), (3 4))", "MULTIPOINT (1 2, 3 4)"]
+    bad = [
+        f"POLYGON ({ring}, 5 5)",
+        f"POLYGON (5 5, {ring})",
+        f"POLYGON ({ring}), {ring}",
+        f"MULTIPOLYGON (({ring}), {far})",
+        f"MULTIPOLYGON ({far}, ({ring}))",
+        f"MULTIPOLYGON (({ring})), ({far})",
+        "MULTILINESTRING ((0 0, 1 1), 5 5)",
+        "MULTIPOINT ((1 2, 3 4))",
+    ]
+    res = read_wkt(lines(spark, *(f"{g}\tname" for g in good + bad)), skip_malformed=True)
+    rows = res.rows.collect()
+    assert sorted(r.line_no for r in rows) == [1, 2, 3, 4] and all(r.geom for r in rows)
+    assert sorted(r.line_no for r in res.malformed.collect()) == list(range(5, 13))
+
+
+def test_geojson_white_space_and_trailing_text(spark):
+    feature = '{"type":"Feature","properties":{"GEOID":"007"},"geometry":null}'
+    good = [feature, f"\t {feature} ,\t\r", feature + ","]
+    bad = [feature + " more", feature + feature, f"{feature}, {feature}", feature + "]", feature + "}", feature + ",,", feature[:-1]]
+    res = read_geojson(lines(spark, *good, *bad), skip_malformed=True)
+    assert sorted((r.line_no, r.geoid) for r in res.rows.collect()) == [(1, "007"), (2, "007"), (3, "007")]
+    assert sorted(r.line_no for r in res.malformed.collect()) == list(range(4, 11))
