@@ -13,6 +13,8 @@ with a usable position) with ``geom`` and ``day``, stored as Parquet partitioned
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Validate, de-duplicate and write the clean table and the quarantine; return the
     clean table as read back."""
     good, bad = split_valid(raw.select(*CHECKIN_COLUMNS))
-    clean = with_point_columns(first_arrivals(good))
+    # Rebalanced on day, each day is a few files rather than one for every task.
+    clean = with_point_columns(first_arrivals(good)).hint("rebalance", "day")
     clean.write.mode("overwrite").partitionBy("day").parquet(clean_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return _read_table(raw.sparkSession, clean_path)
@@ -91,7 +94,10 @@ def merge_batches(spark: SparkSession, raw: DataFrame, clean_path: str, quaranti
     batches = keyed.groupBy("_batch").agg(F.min("checkin_id").alias("lo"), F.max("checkin_id").alias("hi"))
     for row in batches.orderBy("_batch").collect():
         d = row["_batch"]
-        merge_batch(spark, raw.filter(arrival == F.lit(d)), clean_path, None, d.isoformat(), (row["lo"], row["hi"]))
+        # As a range of times, the day is pushed down to the scan of the feed.
+        start = datetime.combine(d, time.min, timezone.utc)
+        day = raw.filter((F.col("received_time") >= start) & (F.col("received_time") < start + timedelta(days=1)))
+        merge_batch(spark, day, clean_path, None, d.isoformat(), (row["lo"], row["hi"]))
     if not _exists(spark, clean_path):
         empty = with_point_columns(raw.select(*CHECKIN_COLUMNS).limit(0))
         empty.write.mode("append").partitionBy("day").parquet(clean_path)

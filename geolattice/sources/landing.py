@@ -32,9 +32,9 @@ class ReadResult:
     rows: DataFrame
     malformed: DataFrame
 
-    def write_quarantine(self, path: str, mode: str = "overwrite") -> None:
-        """Write the rejected lines to ``path`` as Parquet."""
-        self.malformed.write.mode(mode).parquet(path)
+    def write_quarantine(self, path: str) -> None:
+        """Add the rejected lines to the Parquet table at ``path``."""
+        self.malformed.write.mode("append").parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

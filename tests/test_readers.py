@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 
+from geolattice.plans.loading import load_point_csv
 from geolattice.sources.csv_geometry import read_points_csv, read_polygons_csv
 from geolattice.sources.csv_table import csv_strings, register_st_point
 from geolattice.sources.geojson import read_geojson
@@ -232,3 +233,11 @@ def test_geojson_white_space_and_trailing_text(spark):
     res = read_geojson(lines(spark, *good, *bad), skip_malformed=True)
     assert sorted((r.line_no, r.geoid) for r in res.rows.collect()) == [(1, "007"), (2, "007"), (3, "007")]
     assert sorted(r.line_no for r in res.malformed.collect()) == list(range(4, 11))
+
+
+def test_loaders_write_rejected_lines_to_the_quarantine(spark, tmp_path):
+    lines(spark, "1,2,a", "oops", "3,4").write.parquet(f"{tmp_path}/point_csv_lines.parquet")
+    rows = load_point_csv(spark, str(tmp_path), f"{tmp_path}/rejected")
+    assert sorted(r.line_no for r in rows.collect()) == [1, 3]
+    bad = spark.read.parquet(f"{tmp_path}/rejected").collect()
+    assert [(r.file_name, r.line_no, r.line) for r in bad] == [("f.txt", 2, "oops")]
