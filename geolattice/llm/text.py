@@ -100,12 +100,6 @@ class SparseRows:
         self.feature = np.concatenate([i for i, _ in pairs] or [np.zeros(0)]).astype(np.int64)
         self.value = np.concatenate([v for _, v in pairs] or [np.zeros(0)]).astype(np.float32)
 
-    def only(self, features: np.ndarray) -> SparseRows:
-        """The same rows without the features that the mask leaves out."""
-        keep = features[self.feature]
-        self.row, self.feature, self.value = self.row[keep], self.feature[keep], self.value[keep]
-        return self
-
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.feature] * self.value, self.n)
 

@@ -59,11 +59,15 @@ def _row(words: set[bytes], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(found, return_counts=True)
 
 
-def telling_features(rows: SparseRows, labels: np.ndarray, least_z: float) -> np.ndarray:
+def telling_features(sample: list[tuple[str, int]], table: WordTable, least_z: float) -> np.ndarray:
     """Which features stand in texts of label 1 clearly more or less often than by chance."""
-    share, seen = labels.mean(), np.bincount(rows.feature, minlength=FEATURES)
+    seen, marked = np.zeros(FEATURES), np.zeros(FEATURES)
+    for text, label in sample:
+        found = _row(distinct_words(text), table)[0]
+        seen[found] += 1
+        marked[found] += label
+    share = sum(label for _, label in sample) / len(sample)
     expected = seen * share
-    marked = np.bincount(rows.feature, labels[rows.row], FEATURES)
     return np.abs(marked - expected) > least_z * np.sqrt(expected * (1 - share) + 0.5)
 
 
@@ -90,15 +94,19 @@ def fit_toxicity(
         share = (labels.sum() + 1) / (len(labels) + 2) if len(labels) == 0 else np.clip(labels.mean(), 0.01, 0.99)
         return ToxicityModel(np.zeros(FEATURES, np.float32).tobytes(), float(np.log(share / (1 - share))))
     terms = [t.encode() for t in identity_terms]
-    words = [distinct_words(t) for t, _ in sample]
     table = WordTable(lambda word: np.array(word_features(word), np.int32).tobytes())
-    real = SparseRows(_row(w, table) for w in words)
-    telling = telling_features(real, labels, least_z)
-    real = real.only(telling)
-    # Only the swapped words change a score, so the difference holds just those.
-    swaps = [swapped_groups(w, terms, i) for i, w in enumerate(words)]
-    plus = SparseRows(_row(b - a, table) for a, b in zip(words, swaps, strict=True)).only(telling)
-    minus = SparseRows(_row(a - b, table) for a, b in zip(words, swaps, strict=True)).only(telling)
+    telling = telling_features(sample, table, least_z)
+    # Texts are taken one at a time and only telling features kept, so that the fit needs
+    # little memory. Only the swapped words change a score: the difference holds just those.
+    kept = [], [], []
+    for turn, (text, _) in enumerate(sample):
+        words = distinct_words(text)
+        swapped = swapped_groups(words, terms, turn)
+        for rows, part in zip(kept, (words, swapped - words, words - swapped), strict=True):
+            found, counts = _row(part, table)
+            use = telling[found]
+            rows.append((found[use], counts[use]))
+    real, plus, minus = map(SparseRows, kept)
     n, weights, bias = len(labels), np.zeros(FEATURES), float(np.log(labels.mean() / (1 - labels.mean())))
     adam, adam_bias = Adam(FEATURES, 0.05), Adam(1, 0.05)
     for _ in range(steps):
