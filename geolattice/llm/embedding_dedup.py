@@ -2,10 +2,11 @@
 
 Unit vectors are put into coarse lists by their nearest centre. What is left of a vector
 after its centre is taken away is split into subspaces, each written as the number of a
-codeword. A vector searches the lists whose centres are nearest to it: distances to a
-list's members are sums of table lookups, one per subspace. The quantisation error of each
-member is known, so by the triangle inequality the lookup misses no pair in a searched
-list; what it lets through is confirmed by the exact cosine in double precision.
+codeword. A vector searches every list that may hold one of its near duplicates, by its
+distance to the border of that list. Members are compared as their codewords say. The
+quantisation error of each member is known, so by the triangle inequality this misses no
+pair in a searched list; what it lets through is confirmed by the exact cosine in double
+precision. Of two lists only one searches the other, so each pair is compared once.
 
 Lists are cut into blocks and a task compares one block of members with one block of
 searching vectors, so memory stays bounded however full a list is.
@@ -30,10 +31,9 @@ FIT_ROWS = 16_384
 LIST_ROWS = 512
 MAX_LISTS = 4096
 BLOCK = 2048
-# Lists searched per vector. A pair is found if either vector searches the other's list.
-# Pairs with a cosine of exactly 0.9 in a random direction, the hardest ones to find, were
-# all found with 20 lists, 99% of them with 100 lists and 95% with 2000.
-PROBES = 8
+# How far beyond the border between two centres a near duplicate may lie, in standard
+# deviations of a displacement with a random direction.
+SPREAD = 5.0
 
 
 def k_means(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -76,17 +76,28 @@ class Quantiser:
         return np.stack(codes, 1), np.sqrt(off)
 
     def distances(self, left: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Distance of every residual to every coded one, by table lookup."""
-        total = np.zeros((len(left), len(codes)), np.float32)
-        for k, (part, words) in enumerate(zip(np.split(left, SUBSPACES, 1), self.words, strict=True)):
-            table = ((part[:, None] - words[None]) ** 2).sum(2).astype(np.float32)
-            total += table[:, codes[:, k]]
-        return np.sqrt(total)
-
-    def probes(self, rows: np.ndarray) -> np.ndarray:
-        """The lists each row searches, nearest centre first."""
-        away = (self.centres**2).sum(1) - 2 * rows @ self.centres.T
-        return np.argsort(away, 1, kind="stable")[:, :PROBES]
+        """Squared distance of every residual to every coded one."""
+        coded = np.concatenate([words[codes[:, k]] for k, words in enumerate(self.words)], 1).astype(np.float32)
+        left = left.astype(np.float32)
+        total = left @ (-2 * coded.T)
+        total += (left**2).sum(1)[:, None]
+        total += (coded**2).sum(1)
+        return total
+
+    def probes(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The list of each row, and the lists it searches: its own, and of those that may
+        hold a vector within ``reach`` the ones that do not search back. A list may hold one
+        if its border with the own list is not further off than such a vector is likely to go."""
+        size = (self.centres**2).sum(1)
+        away = size - 2 * rows @ self.centres.T
+        home = np.argmin(away, 1)
+        own = self.centres[home]
+        apart = np.sqrt(np.maximum(size + size[home][:, None] - 2 * own @ self.centres.T, 1e-18))
+        border = (away - away.min(1)[:, None]) / (2 * apart)
+        number, lists = np.arange(len(size)), len(size)
+        ahead = 2 * ((number - home[:, None]) % lists)
+        turn = (ahead < lists) | ((ahead == lists) & (number > home[:, None]))
+        return home, [np.flatnonzero(row) for row in turn & (border <= reach * SPREAD / np.sqrt(self.width))]
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -144,8 +155,9 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
         q = quantiser.value
         for batch in batches:
             unit = q.padded(unit_rows(batch["v"]))
-            probes = np.concatenate([q.probes(unit[i : i + 1024]) for i in range(0, len(unit), 1024)])
-            yield batch.assign(home=probes[:, 0], probes=probes.tolist())
+            for i in range(0, len(unit), 1024):
+                home, probes = q.probes(unit[i : i + 1024], reach)
+                yield batch.iloc[i : i + 1024].assign(home=home, probes=probes)
 
     indexed = stored(
         entries.mapInPandas(placed, "v array<double>, id long, copies long, home long, probes array<long>"), "index"
@@ -158,7 +170,7 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     members = (
         indexed.withColumnRenamed("home", "list").join(plan, "list").withColumn("block", block("blocks"))
-        .select("list", "block", every("asks").alias("ask"), "id", "v", "copies", "probes")
+        .select("list", "block", every("asks").alias("ask"), "id", "v", "copies")
     )
     searching = (
         searches.join(plan, "list").withColumn("ask", block("asks"))
@@ -175,28 +187,29 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
         a, b = unit_rows(search["v"]), unit_rows(member["v"])
         centre = q.centres[int(search["list"].iat[0])]
         codes, off = q.codes(q.padded(b) - centre)
-        near = q.distances(q.padded(a) - centre, codes) <= reach + off[None] + 1e-4
-        near &= search["id"].to_numpy()[:, None] != member["id"].to_numpy()[None]
+        near = q.distances(q.padded(a) - centre, codes) <= ((reach + off) ** 2 + 1e-4).astype(np.float32)
         i, j = np.nonzero(near)
+        ids, others = search["id"].to_numpy(), member["id"].to_numpy()
         cosine = np.concatenate(
             [np.zeros(0), *(np.einsum("ij,ij->i", a[i[k : k + 65536]], b[j[k : k + 65536]]) for k in range(0, len(i), 65536))]
         )
-        links = np.zeros(near.shape, bool)
-        links[i, j] = cosine >= least
-        if not links.any():
+        linked = (cosine >= least) & (ids[i] != others[j])
+        if not linked.any():
             return empty
-        found, met = links.any(1), links.any(0)
+        found, i = np.unique(i[linked], return_inverse=True)
+        met, j = np.unique(j[linked], return_inverse=True)
+        links = np.zeros((len(found), len(met)), bool)
+        links[i, j] = True
         row, column = local_groups(links)
-        ids, others, copies = search["id"].to_numpy(), member["id"].to_numpy(), member["copies"].to_numpy()
-        # A member that does not search the other vector's list has its link counted here.
-        homes, probes = search["home"].to_numpy(), np.stack(member["probes"])
-        one_way = links & ~np.logical_or.reduce([homes[:, None] == lists[None] for lists in probes.T])
+        ids, others = ids[found], others[met]
+        # Members of the own list search it too; those of another list have their links counted here.
+        back = search["copies"].to_numpy()[found] * (search["home"].to_numpy()[found] != search["list"].iat[0])
         # Each vector names the head of its group here: enough to join all that is linked.
         return pd.DataFrame(
             {
-                "id": np.concatenate([ids[found], others[met]]),
-                "links": np.concatenate([(links @ copies)[found], (search["copies"].to_numpy() @ one_way)[met]]),
-                "other": np.concatenate([ids[row[found]], ids[column[met]]]),
+                "id": np.concatenate([ids, others]),
+                "links": np.concatenate([links @ member["copies"].to_numpy()[met], back @ links]),
+                "other": np.concatenate([ids[row], ids[column]]),
             }
         )
 

@@ -125,3 +125,17 @@ def test_embeddings_in_many_lists(spark, monkeypatch):
     assert sum(links.values()) >= 0.9 * near.sum()
     # Nearly every link here is between two vectors only, so both must have counted it.
     assert sum(links.values()) % 2 == 0
+
+
+def test_embeddings_just_above_the_threshold_in_many_lists(spark, monkeypatch):
+    monkeypatch.setattr("geolattice.llm.embedding_dedup.LIST_ROWS", 8)
+    monkeypatch.setattr("geolattice.llm.embedding_dedup.FIT_ROWS", 1000)  # most vectors are new to the lists
+    rng = np.random.default_rng(7)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None]
+    rows = unit(rng.normal(size=(2000, 64)))
+    away = rng.normal(size=rows.shape)
+    away = unit(away - (away * rows).sum(1)[:, None] * rows)
+    rows = np.concatenate([rows, 0.901 * rows + np.sqrt(1 - 0.901**2) * away])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(df).collect()}
+    assert found == {i: (1, i % 2000) for i in range(4000)}
