@@ -1,4 +1,4 @@
-"""Removal of repeated runs of lines by winnowing.
+"""Removal of repeated runs of lines, and of words within lines, by winnowing.
 
 A window starts at a line and takes lines until it holds enough words; another ends at
 the line in the same way. The least line hash in a window is its fingerprint. Two
@@ -7,6 +7,9 @@ guaranteed to share that window's fingerprint: only windows whose fingerprint st
 more than one place can hold a repeat. Those are compared line by line, and since windows
 reach from the fingerprint both ways, together they cover the run to both of its ends.
 Every occurrence but the first goes.
+
+Passages that begin or end inside a line are found in the same way with words in place of
+lines: the fingerprint of a window of words is the least hash of the shorter word runs in it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from .tables import stored
 
 MIN_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]"
+SPACE = r"[\x20\x09-\x0D]"
 
 # Rows equal in id and text count as one document, so they lose the same lines.
 DOC = ["doc_id", "text_hash"]
@@ -89,7 +93,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .filter(F.col("least") != F.col("most"))
         .select("fingerprint")
     )
-    likely = windows.join(shared, "fingerprint", "left_semi").select(*DOC, "first", "last", "content")
+    return _later_runs(windows.join(shared, "fingerprint", "left_semi").select(*DOC, "first", "last", "content"))
+
+
+def _later_runs(likely: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, runs) of the windows whose content stands earlier."""
     origin = F.struct(*DOC, "first")
     source = (
         likely.groupBy("content")
@@ -147,3 +155,84 @@ def dedup_lines(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.greatest(removed, F.lit(0)).cast("long").alias("removed_lines"),
         F.coalesce(F.col("_gone").isNotNull() & ~F.col("text").rlike(WORD), F.lit(False)).alias("emptied"),
     )
+
+
+def _word_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs`` with ``words``, the hashes of its words; ``grams``, those of all runs of half
+    a window; and ``prints``, the fingerprint of the window that starts at each word."""
+    half = min_words // 2 + 1
+    starts = lambda items, width: F.slice(
+        F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1))), F.lit(1), F.greatest(F.size(items) - width + 1, F.lit(0))
+    )
+    words = F.transform(F.array_remove(F.split("text", SPACE + "+"), ""), lambda word: F.xxhash64(word))
+    reach = min_words - half + 1
+    return (
+        docs.withColumn("words", words)
+        .withColumn("grams", F.transform(starts("words", half), lambda i: F.xxhash64(F.slice("words", i, half))))
+        .withColumn("prints", F.transform(starts("grams", reach), lambda i: F.array_min(F.slice("grams", i, reach))))
+    )
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, text_hash, runs) as ``repeated_runs`` gives them, with ranges of word numbers."""
+    docs = docs.filter(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # A text that holds a run of words twice counts twice.
+    places = F.when(F.size(F.array_distinct("grams")) < F.size("grams"), 2).otherwise(1)
+    marks = stored(
+        _word_windows(docs, min_words).select("text_hash", F.array_distinct("prints").alias("prints"), places.alias("places")),
+        "passages",
+    ).select("text_hash", "places", F.explode("prints").alias("print"))
+    shared = marks.groupBy("print").agg(F.sum("places").alias("places")).filter("places > 1").select("print")
+    known = marks.join(shared, "print", "left_semi").groupBy("text_hash").agg(F.collect_set("print").alias("shared"))
+    content = lambda i: F.slice("words", i + 1, min_words)
+    windows = F.transform(
+        "prints",
+        lambda least, i: F.when(
+            F.array_contains("shared", least),
+            F.struct(i.alias("first"), F.struct(F.xxhash64(content(i)).alias("a"), F.hash(content(i)).alias("b")).alias("content")),
+        ),
+    )
+    likely = (
+        _word_windows(docs.join(known, "text_hash"), min_words)
+        .select(*DOC, F.explode(F.filter(windows, lambda w: w.isNotNull())).alias("w"))
+        .select(*DOC, F.col("w.first").alias("first"), (F.col("w.first") + min_words - 1).alias("last"), "w.content")
+    )
+    return _later_runs(stored(likely, "word-windows"))
+
+
+def dedup_passages(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``df`` with later repeats of word runs deleted from ``text``, wherever in a line they
+    begin and end.
+
+    A word goes if it lies in a run of at least ``min_words`` words that also stands earlier,
+    as in ``dedup_lines``; spacing between words may differ. Line breaks after a deleted run
+    stay. All rows and other columns stay. Added (replacing a column of the same name):
+    ``removed_words`` long.
+    """
+    runs = stored(repeated_passages(df.select("doc_id", "text"), min_words), "word-runs").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("runs").alias("_runs")
+    )
+    df = df.drop("removed_words")
+    joined = df.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    indent = F.regexp_extract("text", f"^{SPACE}*", 0)
+    # Each word with the spacing after it.
+    pieces = F.split(F.regexp_replace("text", f"^{SPACE}+", ""), f"(?<={SPACE})(?={WORD})")
+    left = F.transform(
+        pieces,
+        lambda piece, i: F.when(F.exists("_runs", lambda run: run["last"] == i), F.regexp_replace(piece, r"[^\n]", ""))
+        .when(F.exists("_runs", lambda run: i.between(run["first"], run["last"])), "")
+        .otherwise(piece),
+    )
+    removed = F.aggregate("_runs", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
+    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.concat(indent, F.array_join(left, "")))
+    return joined.select(
+        *(text.alias("text") if c == "text" else c for c in df.columns),
+        F.coalesce(removed, F.lit(0).cast("long")).alias("removed_words"),
+    )
+
+
+def dedup_text(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``df`` without repeated runs of lines, and then without repeated passages in what is
+    left; with ``removed_lines``, ``removed_words`` (those beyond whole lines) and ``emptied``."""
+    cleaned = dedup_passages(stored(dedup_lines(df, min_words), "deduped-lines"), min_words)
+    return cleaned.withColumn("emptied", F.col("emptied") | ((F.col("removed_words") > 0) & ~F.col("text").rlike(WORD)))

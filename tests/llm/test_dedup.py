@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from geolattice.llm.embedding_dedup import similar_vectors
-from geolattice.llm.line_dedup import dedup_lines
+from geolattice.llm.line_dedup import dedup_lines, dedup_passages, dedup_text
 from geolattice.llm.minhash_dedup import near_duplicates
 
 DOCS = "doc_id long, text string, emptied string"
@@ -54,6 +54,42 @@ def test_line_runs_against_brute_force(spark):
     assert dedup_lines(df.limit(0)).count() == 0
 
 
+def test_passage_inside_a_line(spark):
+    random.seed(9)
+    prose = lambda n: " ".join(f"w{random.randint(0, 5000)}" for _ in range(n))
+    passage = prose(60)
+    docs = [
+        (1, f"{prose(30)} {passage} {prose(20)}\nend", "x"),
+        (2, f" start of a line {passage} rest of it\nlast", "x"),
+        (3, "a\tb " + passage.replace(" ", "\t") + "\nnext", "x"),
+        (4, " ".join(passage.split()[:49]), "x"),
+        (5, passage, "x"),
+        (None, None, "x"),
+    ]
+    found = {r.doc_id: r for r in dedup_text(spark.createDataFrame(docs, DOCS)).collect()}
+    want = {1: docs[0][1], 2: " start of a line rest of it\nlast", 3: "a\tb \nnext", 4: docs[3][1], 5: "", None: None}
+    assert {i: r.text for i, r in found.items()} == want
+    assert [i for i, r in found.items() if r.emptied] == [5]
+
+
+def test_passages_against_brute_force(spark):
+    random.seed(11)
+    parts = [[random.choice("abcdefgh") for _ in range(random.randint(3, 14))] for _ in range(9)]
+    docs = [(i, " ".join(sum(random.choices(parts, k=random.randint(0, 8)), [])), "x") for i in range(50)]
+    docs += [(60, "a b " * 20, "x"), docs[4]]
+    least, seen, want = 12, set(), {}
+    for doc, text in sorted({(d, t) for d, t, _ in docs}):
+        words, gone = text.split(), set()
+        for i in range(len(words) - least + 1):
+            if (run := tuple(words[i : i + least])) in seen:
+                gone |= set(range(i, i + least))
+            seen.add(run)
+        want[doc] = ([w for i, w in enumerate(words) if i not in gone], len(gone))
+    rows = dedup_passages(spark.createDataFrame(docs, DOCS), least).collect()
+    assert len(rows) == len(docs) and any(n for _, n in want.values())
+    assert all((r.text.split(), r.removed_words) == want[r.doc_id] for r in rows)
+
+
 def shingles(text, size):
     words = (text or "").split()
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
