@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from geolattice.llm import byte_bpe, quality_classifier, quality_rules, secret_scan, toxicity
 from geolattice.llm.sharding import assign_shards
 from geolattice.llm.source_mixing import mix_sources
+from geolattice.llm.tables import stored
 
 ODD = [None, "", " ", "\n\n \t x", "a" * 3000, "ab" * 900 + " zz", "日本 😀<|endoftext|>", "it's 12 é", " " * 500 + "x"]
 
@@ -73,6 +75,22 @@ def test_mixing_stays_within_one_block(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
+def test_tokens_keep_the_mixed_order_over_several_files(spark):
+    rows = [(i, f"text {i} " * (i % 7 + 1), "abc"[i % 10 // 5 + (i % 10 == 9)]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {r.doc_id: r.position for r in mix_sources(docs).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+        tokens = stored(corpus_pipeline.tokenize(spark, mixed, ""), "tokens")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mixed.inputFiles()) > 1 and len(tokens.inputFiles()) > 1
+    assert {r.doc_id: r.position for r in tokens.collect()} == want
+    in_order = [r.position for file in sorted(tokens.inputFiles()) for r in spark.read.parquet(file).collect()]
+    assert in_order == sorted(want.values())
+
+
 def test_toxicity_learns_words_and_ignores_groups(spark):
     random.seed(4)
     plain = lambda: " ".join(random.choices("the of and to in is it as on by at".split(), k=30))
