@@ -30,9 +30,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its 5-word shingles."""
-    dropped = minhash_dedup.near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares 80% of its 5-word shingles: the one with the
+    smallest id. Ids may be missing or repeat, so rows are compared under numbers of their own."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = minhash_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    grouped = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_place")).join(
+        found.select(F.col("doc_id").alias("_row"), "component_id"), "_row"
+    )
+    first = grouped.groupBy("component_id").agg(F.min("_place")["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from geolattice.llm.embedding_dedup import similar_vectors
 from geolattice.llm.line_dedup import dedup_lines, dedup_passages, dedup_text
 from geolattice.llm.minhash_dedup import near_duplicates
@@ -175,3 +176,11 @@ def test_embeddings_just_above_the_threshold_in_many_lists(spark, monkeypatch):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(df).collect()}
     assert found == {i: (1, i % 2000) for i in range(4000)}
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(3, a), (5, a), (5, b), (None, c), (None, c), (7, c), (8, ""), (9, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    assert sorted(map(tuple, left)) == [(3, a), (5, b), (7, c), (8, ""), (9, "")]
