@@ -47,13 +47,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their token ids and their ``position`` in the mix, sorted by it.
+    """Documents with their token ids, a digest of the text these decode to, and their
+    ``position`` in the mix, sorted by it.
 
     Files are not read back in the order of their rows, so the place of each document is
     worked out again from the same rows.
     """
     mixed = source_mixing.mix_sources(docs).select(*docs.columns, "position")
-    return byte_bpe.encode_texts(mixed, jobs.rank_path()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    both = byte_bpe.decode_ids(byte_bpe.encode_texts(mixed, jobs.rank_path()), jobs.rank_path())
+    return both.withColumns(
+        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    ).drop("decoded")
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -87,6 +88,7 @@ def test_tokens_keep_the_mixed_order_over_several_files(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(mixed.inputFiles()) > 1 and len(tokens.inputFiles()) > 1
     assert {r.doc_id: r.position for r in tokens.collect()} == want
+    assert all(r.decoded_sha256 == sha256(r.text.encode()).hexdigest() for r in tokens.collect())
     in_order = [r.position for file in sorted(tokens.inputFiles()) for r in spark.read.parquet(file).collect()]
     assert in_order == sorted(want.values())
 
