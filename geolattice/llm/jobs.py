@@ -19,6 +19,7 @@ from . import (
     minhash_dedup,
     quality_classifier,
     quality_rules,
+    repeated_strings,
     secret_scan,
     sharding,
     source_mixing,
@@ -138,3 +139,10 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the bytes of 200-byte strings that also stand elsewhere."""
+    return repeated_strings.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
