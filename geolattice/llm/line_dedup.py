@@ -22,14 +22,16 @@ from .tables import stored
 MIN_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]"
+WORD_ROOM = 1 << 31
 
 # Rows equal in id and text count as one document, so they lose the same lines.
 DOC = ["doc_id", "text_hash"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line, with ``start`` and ``end``: words before and up to it. A line
-    counts one word more than it has spaces, so that every line takes up room."""
+    """One row per line, with its ``words``, and ``start`` and ``end``: words before and up to
+    it, in units of ``WORD_ROOM``. Each line takes up one unit more, so that lines without
+    a word have a place of their own."""
     split = docs.filter(F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("pos", "line")
     )
@@ -37,18 +39,19 @@ def _lines(docs: DataFrame) -> DataFrame:
         *DOC,
         "pos",
         F.unhex(F.md5(F.col("line").cast("binary"))).alias("hash"),
-        (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1).cast("long").alias("words"),
+        F.regexp_count("line", F.lit(WORD + "+")).cast("long").alias("words"),
     )
     single = stored(hashed, "lines").repartition(*DOC).dropDuplicates([*DOC, "pos"])
-    return single.withColumn("end", F.sum("words").over(Window.partitionBy(*DOC).orderBy("pos"))).withColumn(
-        "start", F.col("end") - F.col("words")
+    room = F.col("words") * WORD_ROOM + 1
+    return single.withColumn("end", F.sum(room).over(Window.partitionBy(*DOC).orderBy("pos"))).withColumn(
+        "start", F.col("end") - room
     )
 
 
 def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     """The window that starts at each line and the one that ends there, if long enough."""
-    onward = Window.partitionBy(*DOC).orderBy("start").rangeBetween(0, min_words - 1)
-    back = Window.partitionBy(*DOC).orderBy("end").rangeBetween(1 - min_words, 0)
+    onward = Window.partitionBy(*DOC).orderBy("start").rangeBetween(0, min_words * WORD_ROOM - 1)
+    back = Window.partitionBy(*DOC).orderBy("end").rangeBetween(1 - min_words * WORD_ROOM, 0)
     measured = lines.select(
         *DOC,
         "pos",

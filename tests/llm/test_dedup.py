@@ -29,16 +29,17 @@ def groups(ids, links):
 
 def test_line_runs_against_brute_force(spark):
     random.seed(3)
-    pool = [" ".join([f"w{i}"] * random.randint(1, 9)) if i % 5 else "" for i in range(12)]
+    pool = [" ".join([f"w{i}"] * random.randint(1, 9)) if i % 5 else "    " * (i % 2) for i in range(12)]
     docs = [(i, "\n".join(random.choice(pool) for _ in range(random.randint(0, 12))), "x") for i in range(60)]
     docs += [(100, None, "x"), (101, "", "x"), docs[5], (102, docs[5][1], "x"), (103, "a b\n" * 40, None)]
+    docs += [(104, "\n" * 60, "x"), (105, "        return x\n" * 7, "x"), (106, "a\tb\n" * 40, "x")]
     least, seen, gone = 20, set(), defaultdict(set)
     for doc, text in sorted({(d, t) for d, t, _ in docs if t is not None}):
         lines = text.split("\n")
         for first in range(len(lines)):
             for last in range(first, len(lines)):
                 run = tuple(lines[first : last + 1])
-                if sum(line.count(" ") + 1 for line in run) >= least:
+                if sum(len(line.split()) for line in run) >= least:
                     if run in seen:
                         gone[doc, text] |= set(range(first, last + 1))
                     seen.add(run)
