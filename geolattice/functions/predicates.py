@@ -237,6 +237,16 @@ def all_vertices_within_sql(geom: str, px: str, py: str, radius: str) -> str:
     )
 
 
+def all_edges_within_sql(edges: str, px: str, py: str, radius: str) -> str:
+    """:func:`all_vertices_within_sql` on an edge array; the ends of all edges are all vertices."""
+    e = _v("e")
+    near = " AND ".join(
+        f"({e}.{a}x - ({px})) * ({e}.{a}x - ({px})) + ({e}.{a}y - ({py})) * ({e}.{a}y - ({py})) <= ({radius}) * ({radius})"
+        for a in ("a", "b")
+    )
+    return f"forall({edges}, {e} -> {near})"
+
+
 def covers_point(geom: str, x: str, y: str) -> Column:
     """Column: polygon geometry column ``geom`` covers point columns (x, y)."""
     return F.expr(polygon_covers_point_sql(geom, x, y))

@@ -10,49 +10,35 @@ Scale choices
 -------------
 * A point side is never replicated: a point falls in one cell. When the other side is
   a set of boxes, the boxes are replicated to every cell they overlap (grown by the
-  search radius for distance joins), so the large table is read once, unshuffled when
-  the small side is broadcast.
-* The small side is broadcast only after a bounded count shows it is below
-  ``broadcast_max_rows``; otherwise both sides shuffle on the cell key. On that path a
-  salt splits each cell's point rows into ``salt`` groups (the box side is copied to
-  each), so a hot cell - a popular venue, say - is spread over many tasks; adaptive
-  query execution's skew-join splitting works on top of that.
+  search radius for distance joins).
+* No join method is forced. Spark broadcasts a side whose measured size is below its
+  threshold; otherwise both sides shuffle on the cell, and adaptive execution splits the
+  partitions of hot cells.
+* The copies of a polygon carry its box and the edges that matter in their cell; its full
+  geometry travels only if the caller selects it.
 * Exact predicates (see :mod:`geolattice.functions.predicates`) run only on pairs whose
   boxes overlap.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import predicates as P
+from ..functions.cover import box_within, geometry_covers
 from ..functions.geometry import pinned
 
 DEFAULT_CELL_SIZE = 0.25
 # Points-in-polygons joins also clip edges to cell rows, so finer cells pay off there.
 POINT_CELL_SIZE = 0.1
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-DEFAULT_SALT = 8
-
-
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a bounded count proves it small, else as is
-    (Spark then shuffles both sides, splitting skewed partitions adaptively)."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism when it arrives in
-    fewer partitions (a small file is one task); large inputs are left as they are."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Deal the rows of a table kept in fewer files than the cluster has cores to all of
+    them; for plain scans, ahead of work that is heavy per row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 def with_edges(df: DataFrame, geom: str) -> DataFrame:
@@ -61,6 +47,14 @@ def with_edges(df: DataFrame, geom: str) -> DataFrame:
     return df.withColumn("_edges", F.expr(P.edge_array_sql(geom))).withColumn("_nm", F.size(F.col(geom)["parts"]))
 
 
+CELL = ["_cx", "_cy"]
+
+
+def _with_box(df: DataFrame, geom: str) -> DataFrame:
+    """Add ``_box``, what a join condition needs of ``geom``, so that the rest can be pruned."""
+    return df.withColumn("_box", F.struct(*(F.col(geom)[f].alias(f) for f in ("kind", "xmin", "ymin", "xmax", "ymax"))))
+
+
 def cell_of(c: Column, cell_size: float) -> Column:
     return F.floor(c / F.lit(cell_size)).cast("long")
 
@@ -78,19 +72,6 @@ def box_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell_size:
     )
 
 
-def _keyed_pair(points: DataFrame, boxes: DataFrame, broadcast_max_rows: int, salt: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Choose broadcast or salted shuffle for a points-to-boxes cell join.
-
-    The box side is persisted first, so the bounded size check and the join share one
-    evaluation of it (a lost executor recomputes its blocks from the plan)."""
-    boxes = boxes.persist(StorageLevel.MEMORY_AND_DISK)
-    if is_small(boxes, broadcast_max_rows):
-        return points, F.broadcast(boxes), ["_cx", "_cy"]
-    salted_points = points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(salt)))
-    salted_boxes = boxes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    return salted_points, salted_boxes, ["_cx", "_cy", "_salt"]
-
-
 def points_in_polygons(
     points: DataFrame,
     polygons: DataFrame,
@@ -100,8 +81,6 @@ def points_in_polygons(
     geom: str = "geom",
     how: str = "inner",
     cell_size: float = POINT_CELL_SIZE,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    salt: int = DEFAULT_SALT,
 ) -> DataFrame:
     """Pairs (point row, polygon row) where the polygon covers the point.
 
@@ -111,8 +90,7 @@ def points_in_polygons(
     ``geom`` column of kind Polygon or MultiPolygon. Repeated rows on either side give
     repeated pairs.
     """
-    src = points if points.isStreaming else spread(points)
-    pts = src.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
+    pts = points.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
     g = F.col(geom)
     cells = with_edges(polygons, geom).withColumn(
         "_cell", F.explode(box_cells(g["xmin"], g["ymin"], g["xmax"], g["ymax"], cell_size))
@@ -127,10 +105,9 @@ def points_in_polygons(
         "_edges",
         F.filter("_edges", lambda e: (F.greatest(e["ay"], e["by"]) >= lo) & (F.least(e["ay"], e["by"]) <= hi)),
     )
-    left, right, keys = _keyed_pair(pts, cells, broadcast_max_rows, salt)
-    lk, rk = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
-    px, py, gx = f"_l.{x}", f"_l.{y}", f"_r.{geom}"
+    lk, rk = pts.alias("_l"), _with_box(cells, geom).alias("_r")
+    cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in CELL]
+    px, py, gx = f"_l.{x}", f"_l.{y}", "_r._box"
     box = f"{px} >= {gx}.xmin AND {px} <= {gx}.xmax AND {py} >= {gx}.ymin AND {py} <= {gx}.ymax"
     cond.append(F.expr(f"{box} AND {P.edges_cover_point_sql('_r._edges', '_r._nm', px, py)}"))
     joined = lk.join(rk, on=cond, how=how)
@@ -149,8 +126,6 @@ def points_near_geometries(
     y: str = "y",
     geom: str = "geom",
     cell_size: float = DEFAULT_CELL_SIZE,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    salt: int = DEFAULT_SALT,
 ) -> DataFrame:
     """Distance join: pairs (point, shape) by a disc of ``radius`` around the point.
 
@@ -162,28 +137,26 @@ def points_near_geometries(
     """
     if predicate not in ("covered", "intersects"):
         raise ValueError("predicate must be 'covered' or 'intersects'")
-    src = points if points.isStreaming else spread(points)
-    pts = src.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
+    pts = points.withColumn("_cx", cell_of(F.col(x), cell_size)).withColumn("_cy", cell_of(F.col(y), cell_size))
     g = F.col(geom)
     r = F.lit(float(radius))
     cells = with_edges(shapes, geom).withColumn(
         "_cell", F.explode(box_cells(g["xmin"] - r, g["ymin"] - r, g["xmax"] + r, g["ymax"] + r, cell_size))
     ).select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
-    left, right, keys = _keyed_pair(pts, cells, broadcast_max_rows, salt)
-    lk, rk = left.alias("_l"), right.alias("_r")
-    gx, px, py, rad = f"_r.{geom}", f"_l.{x}", f"_l.{y}", repr(float(radius)) + "D"
+    lk, rk = pts.alias("_l"), _with_box(cells, geom).alias("_r")
+    gx, px, py, rad = "_r._box", f"_l.{x}", f"_l.{y}", repr(float(radius)) + "D"
     box = (
         f"{px} >= {gx}.xmin - {rad} AND {px} <= {gx}.xmax + {rad}"
         f" AND {py} >= {gx}.ymin - {rad} AND {py} <= {gx}.ymax + {rad}"
     )
     if predicate == "covered":
-        exact = P.all_vertices_within_sql(gx, px, py, rad)
+        exact = P.all_edges_within_sql("_r._edges", px, py, rad)
     else:
         exact = (
             f"(({gx}.kind IN ('Polygon', 'MultiPolygon') AND {P.edges_cover_point_sql('_r._edges', '_r._nm', px, py)})"
             f" OR {P.edges_within_distance_sql('_r._edges', px, py, rad)})"
         )
-    cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys] + [F.expr(f"{box} AND {exact}")]
+    cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in CELL] + [F.expr(f"{box} AND {exact}")]
     return lk.join(rk, on=cond, how="inner").select(
         *[F.col(f"_l.{c}") for c in points.columns], *[F.col(f"_r.{c}") for c in shapes.columns]
     )
@@ -196,7 +169,6 @@ def intersecting_pairs(
     left_geom: str = "geom",
     right_geom: str = "geom",
     cell_size: float = DEFAULT_CELL_SIZE,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Pairs (left row, right row) of geometries sharing at least one point.
 
@@ -210,16 +182,13 @@ def intersecting_pairs(
 
     def cells(df: DataFrame, geom: str) -> DataFrame:
         g = F.col(geom)
-        edged = with_edges(spread(df).filter(g["xmin"].isNotNull()), geom)
+        edged = with_edges(df.filter(g["xmin"].isNotNull()), geom)
         edged = edged.withColumn("_bands", pinned(F.expr(P.edge_bands_sql("_edges", geom, band))))
         return edged.withColumn(
             "_cell", F.explode(box_cells(g["xmin"], g["ymin"], g["xmax"], g["ymax"], cell_size))
         ).select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy")).drop("_cell")
 
-    lc, rc = cells(left, left_geom), cells(right, right_geom).persist(StorageLevel.MEMORY_AND_DISK)
-    if is_small(rc, broadcast_max_rows):
-        rc = F.broadcast(rc)
-    lk, rk = lc.alias("_l"), rc.alias("_r")
+    lk, rk = cells(left, left_geom).alias("_l"), cells(right, right_geom).alias("_r")
     a, b = f"_l.{left_geom}", f"_r.{right_geom}"
     ref_x = f"greatest({a}.xmin, {b}.xmin)"
     ref_y = f"greatest({a}.ymin, {b}.ymin)"
@@ -238,3 +207,30 @@ def intersecting_pairs(
     return lk.join(rk, on=cond, how="inner").select(
         *[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns]
     )
+
+
+def covered_pairs(
+    features: DataFrame,
+    polygons: DataFrame,
+    *,
+    feature_geom: str = "geom",
+    polygon_geom: str = "polygon_geom",
+    cell_size: float = DEFAULT_CELL_SIZE,
+) -> DataFrame:
+    """Pairs (feature row, polygon row) where the polygon covers the whole feature.
+
+    Features may be of any kind. Touching the polygon's boundary is allowed; leaving it
+    between two vertices, or lying around one of its holes, is not. A covered feature has
+    the corner of its box in the polygon's box, so it is looked for in that one cell only.
+    Column names of the two inputs must not overlap; empty geometries match nothing.
+    """
+    f, g = F.col(feature_geom), F.col(polygon_geom)
+    left = features.filter(f["xmin"].isNotNull()).withColumns(
+        {"_cx": cell_of(f["xmin"], cell_size), "_cy": cell_of(f["ymin"], cell_size)}
+    )
+    cell = F.explode(box_cells(g["xmin"], g["ymin"], g["xmax"], g["ymax"], cell_size)).alias("_cell")
+    right = polygons.filter(g["xmin"].isNotNull()).select("*", cell).select(*polygons.columns, "_cell.*").withColumnsRenamed(
+        {"cx": "_px", "cy": "_py"}
+    )
+    same = (F.col("_cx") == F.col("_px")) & (F.col("_cy") == F.col("_py")) & box_within(feature_geom, polygon_geom)
+    return left.join(right, same).filter(geometry_covers(polygon_geom, feature_geom)).select(*features.columns, *polygons.columns)

@@ -180,7 +180,7 @@ def venue_checkin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("checkin_time").alias("first_checkin"), F.max("checkin_time").alias("last_checkin"),
     )
     v = inputs.venues(spark, data_dir).select("venue_id", "name", "category")
-    return agg.join(joins.broadcast_if_small(v), "venue_id", "left")
+    return agg.join(v, "venue_id", "left")
 
 
 def top_venues_by_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -196,7 +196,7 @@ def checkin_venue_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from each clean check-in to the venue it names; far when over 0.01 degrees."""
     c = inputs.clean(spark, data_dir).filter(F.col("venue_id").isNotNull()).select("checkin_id", "venue_id", "x", "y")
     v = inputs.venues(spark, data_dir).select("venue_id", F.col("x").alias("vx"), F.col("y").alias("vy"))
-    j = c.join(joins.broadcast_if_small(v), "venue_id", "left")
+    j = c.join(v, "venue_id", "left")
     d = planar_distance("x", "y", "vx", "vy")
     found = F.col("vx").isNotNull()
     return j.select(

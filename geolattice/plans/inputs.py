@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean_checkins, valid_points
 from ..operators.joins import spread
+from ..operators.transforms import build_polygons
 from ..session import read_table
 from ..sources.csv_geometry import read_points_csv, read_polygons_csv
 from ..sources.geojson import read_geojson
@@ -47,6 +48,12 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-drawn service areas: (shape_id, area_geom), one polygon each."""
+    shapes = build_polygons(read_table(spark, data_dir, "boundary_vertices"))
+    return shapes.select("shape_id", F.col("geom").alias("area_geom"))
+
+
 def csv_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_points_csv(spread(read_table(spark, data_dir, "point_csv_lines")), skip_malformed=True).rows
 

@@ -9,7 +9,7 @@ from ..operators import search, stats
 from ..operators.transforms import build_polygons as assemble_polygons
 from ..operators.transforms import circle_centers as centers_of
 from ..operators.transforms import make_circles as circles_of
-from ..operators.transforms import transform_crs
+from ..operators.transforms import reproject_geometry, transform_crs
 from ..session import read_table
 from . import inputs
 
@@ -68,6 +68,13 @@ def analyze_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.analyze_extent(inputs.located_checkins(spark, data_dir))
 
 
+def reproject_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WKT features of every kind, reprojected from degrees to Web Mercator metres."""
+    return reproject_geometry(inputs.wkt_features(spark, data_dir), "EPSG:4326", "EPSG:3857").select(
+        "file_name", "line_no", "geom", "label"
+    )
+
+
 def reproject_to_web_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check-in reprojected from degrees (EPSG:4326) to Web Mercator metres."""
     raw = inputs.raw_checkins(spark, data_dir)

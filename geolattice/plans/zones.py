@@ -14,6 +14,7 @@ from ..functions import predicates as P
 from ..functions.measures import utc_day
 from ..functions.text import normalize_label
 from ..operators import graph, joins, stats
+from ..operators.search import range_query_polygons
 from . import inputs
 
 DISTANCE_RADIUS = 0.1
@@ -23,9 +24,13 @@ def _zone_pairs(points: DataFrame, zones: DataFrame, how: str = "inner") -> Data
     return joins.points_in_polygons(points, zones, geom="zone_geom", how=how)
 
 
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.spread(inputs.located_checkins(spark, data_dir).select("checkin_id", "received_time", "x", "y"))
+
+
 def spatial_join_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (located check-in row, covering zone)."""
-    pts = inputs.located_checkins(spark, data_dir).select("checkin_id", "received_time", "x", "y")
+    pts = _located(spark, data_dir)
     return _zone_pairs(pts, inputs.zones(spark, data_dir)).select(
         "checkin_id", "received_time", "zone_file", "zone_line"
     )
@@ -37,7 +42,7 @@ def spatial_join_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     The list of one zone is as long as the zone's matches: this is the grouped result
     form the job asks for, built after the join with map-side partial collection.
     """
-    pts = inputs.located_checkins(spark, data_dir).select("checkin_id", "received_time", "x", "y")
+    pts = _located(spark, data_dir)
     pairs = _zone_pairs(pts, inputs.zones(spark, data_dir))
     m = F.struct("checkin_id", "received_time", "x", "y")
     return pairs.groupBy("zone_file", "zone_line").agg(
@@ -45,18 +50,38 @@ def spatial_join_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spatial_join_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of non-empty WKT features and zones that share at least one point."""
-    feats = inputs.wkt_features(spark, data_dir).filter(F.size(F.col("geom.parts")) > 0).select(
+def _wkt_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.wkt_features(spark, data_dir).filter(F.size(F.col("geom.parts")) > 0).select(
         F.col("file_name").alias("wkt_file"), F.col("line_no").alias("wkt_line"), F.col("geom").alias("wkt_geom")
     )
+
+
+def features_within_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of non-empty WKT features of any kind and the zones that wholly cover them."""
+    z = inputs.zones(spark, data_dir).select("zone_file", "zone_line", "zone_geom")
+    pairs = joins.covered_pairs(_wkt_shapes(spark, data_dir), z, feature_geom="wkt_geom", polygon_geom="zone_geom")
+    return pairs.select("wkt_file", "wkt_line", "zone_file", "zone_line")
+
+
+def footprints_by_service_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building footprints that each service area touches: wholly inside it, or on its edge."""
+    fp = inputs.footprints(spark, data_dir).select(
+        F.col("file_name").alias("poly_file"), F.col("line_no").alias("poly_line"), F.col("geom").alias("fp_geom")
+    )
+    return range_query_polygons(fp, inputs.service_areas(spark, data_dir), geom="fp_geom", window_geom="area_geom").select(
+        "shape_id", "poly_file", "poly_line", "covered"
+    )
+
+
+def spatial_join_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of non-empty WKT features and zones that share at least one point."""
     z = inputs.zones(spark, data_dir).select("zone_file", "zone_line", "zone_geom")
-    pairs = joins.intersecting_pairs(feats, z, left_geom="wkt_geom", right_geom="zone_geom")
+    pairs = joins.intersecting_pairs(_wkt_shapes(spark, data_dir), z, left_geom="wkt_geom", right_geom="zone_geom")
     return pairs.select("wkt_file", "wkt_line", "zone_file", "zone_line")
 
 
 def _venue_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.venues(spark, data_dir).select("venue_id", "x", "y")
+    return joins.spread(inputs.venues(spark, data_dir).select("venue_id", "x", "y"))
 
 
 def distance_join_covered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +104,7 @@ def distance_join_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkins_outside_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located check-in rows covered by no zone (an anti-join on the grid)."""
-    pts = inputs.located_checkins(spark, data_dir).select("checkin_id", "received_time", "x", "y")
+    pts = _located(spark, data_dir)
     return _zone_pairs(pts, inputs.zones(spark, data_dir), how="left_anti")
 
 

@@ -1,222 +1,211 @@
-"""Shapefile reader as a Spark Python data source.
-
-A shapefile set is a main file (``.shp``: geometry records), an index (``.shx``: the
-offset and length of every record) and an attribute table (``.dbf``: one fixed-width
-row per record). The reader lists the ``.shp`` files of a folder on the driver, reads
-each index only to count records, and plans one input partition per file and range of
-``records_per_partition`` records. Executors then seek straight to their records
-through the index and to the matching ``.dbf`` rows, so one large file is read by many
-tasks in parallel.
-
-Supported shape types: null, point, polyline, polygon and multipoint, with their Z
-and M variants (only x and y are kept). Polygon rings are grouped into member polygons:
-each clockwise ring is a shell and each counter-clockwise ring a hole of the shell
-that contains it. Attribute columns are typed from the ``.dbf`` field descriptors of
-the first file: character as string, numeric as long (no decimals) or double, float
-as double, logical as boolean, date as date. Deleted ``.dbf`` rows keep their
-geometry and get null attributes.
-
-The format follows the ESRI Shapefile Technical Description (1998) and the dBASE III
-table layout.
+"""Shapefile reader on file contents: one row per set in, one row per record out.
+
+A shapefile set is a main file (``.shp``: geometry records) and an attribute table
+(``.dbf``: one fixed-width row per record); the index file is not needed. Sets come as
+binary columns, either landed as a table or loaded from a folder of any file system that
+Spark reads. One pass walks the record headers and cuts each set into runs of records with
+their attribute rows; the runs are dealt over the cluster and decoded there, so a large set
+is no single task's work.
+
+Points, lines, polygons and multipoints are read, with their Z and M variants (only x and y
+are kept). Each clockwise ring is the shell of a member polygon, and each other ring a hole
+of the smallest shell around it. The format follows the ESRI Shapefile Technical
+Description (1998) and the dBASE III table layout.
 """
 
 from __future__ import annotations
 
-import datetime
-import os
 import struct
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-from ..functions.geometry import GEOMETRY_TYPE
-from ..session import ship_package
-
-
-def _dbf_header(path: str):
-    with open(path, "rb") as f:
-        head = f.read(32)
-        n_records, header_len, record_len = struct.unpack("<IHH", head[4:12])
-        fields = []
-        while True:
-            d = f.read(32)
-            if not d or d[0] == 0x0D:
-                break
-            name = d[:11].split(b"\x00")[0].decode("ascii", "replace")
-            fields.append((name, chr(d[11]), d[16], d[17]))
-    return n_records, header_len, record_len, fields
-
-
-def _field_type(kind: str, decimals: int) -> T.DataType:
-    if kind == "N":
-        return T.LongType() if decimals == 0 else T.DoubleType()
-    if kind == "F":
-        return T.DoubleType()
-    if kind == "L":
-        return T.BooleanType()
-    if kind == "D":
-        return T.DateType()
-    return T.StringType()
-
-
-def _convert(raw: bytes, kind: str, decimals: int):
-    text = raw.decode("latin-1").strip()
-    if text == "" or set(text) <= {"*", "?"}:
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .landing import ReadResult
+
+RUN_RECORDS = 1000
+HEADER = 100
+SHAPE_TYPES = (0, 1, 3, 5, 8, 11, 13, 15, 18, 21, 23, 25, 28)
+
+VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+GEOMETRY = pa.struct(
+    [("kind", pa.string()), ("parts", pa.list_(pa.list_(pa.list_(VERTEX)))), *((c, pa.float64()) for c in ("xmin", "ymin", "xmax", "ymax"))]
+)
+GEOMETRY_DDL = (
+    "struct<kind: string, parts: array<array<array<struct<x: double, y: double>>>>,"
+    " xmin: double, ymin: double, xmax: double, ymax: double>"
+)
+
+
+def _little_endian(data: Column, at: int) -> Column:
+    byte = lambda i: F.conv(F.hex(F.substring(data, at + i + 1, 1)), 16, 10).cast("long")
+    return byte(0) + byte(1) * 256 + byte(2) * 65536 + byte(3) * 16777216
+
+
+def defect(shp: str) -> Column:
+    """What is wrong with a set as a whole, or null."""
+    data, length = F.col(shp), F.octet_length(shp)
+    stated = F.conv(F.hex(F.substring(data, 25, 4)), 16, 10).cast("long") * 2
+    return (
+        F.when(data.isNull(), F.lit("no geometry file"))
+        .when(length < HEADER, F.lit("geometry file without a whole header"))
+        .when(length < stated, F.lit("geometry file shorter than its header states"))
+        .when(~_little_endian(data, 32).isin(*SHAPE_TYPES), F.lit("unknown shape type"))
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sets into runs of records with their attribute rows."""
+    names = ["set_name", "first", "shapes", "fields", "rows"]
+    for batch in batches:
+        for name, shp, dbf in zip(*(batch.column(c).to_pylist() for c in ("set_name", "shp", "dbf"))):
+            end = struct.unpack_from(">i", shp, 24)[0] * 2
+            cuts, at, n = [HEADER], HEADER, 0
+            while at + 8 <= end:
+                at += 8 + max(struct.unpack_from(">i", shp, at + 4)[0], 0) * 2
+                n += 1
+                if n % RUN_RECORDS == 0:
+                    cuts.append(at)
+            if n % RUN_RECORDS:
+                cuts.append(at)
+            head, width = struct.unpack_from("<HH", dbf, 8) if dbf and len(dbf) >= 32 else (0, 0)
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                first = i * RUN_RECORDS
+                rows = dbf[head + first * width : head + (first + RUN_RECORDS) * width] if width else None
+                values = (name, first, shp[a:b], dbf[:head] if width else None, rows)
+                types = (pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=names)
+
+
+def _around(shell: np.ndarray, hole: np.ndarray) -> bool:
+    """Most vertices of ``hole`` lie inside ``shell``; some may touch it."""
+    x, y = hole[:, :1], hole[:, 1:]
+    (ax, ay), (bx, by) = shell[:-1].T, shell[1:].T
+    side = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+    crossed = ((ay <= y) & (by > y) & (side > 0)) | ((by <= y) & (ay > y) & (side < 0))
+    return (crossed.sum(1) % 2).mean() > 0.5
+
+
+def _area(ring: np.ndarray) -> float:
+    """Signed area, below zero for clockwise rings."""
+    x, y = (ring - ring[0]).T if len(ring) else ring.T
+    return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum() / 2)
+
+
+def _members(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    areas = [_area(r) for r in rings]
+    members = [[r] for r, a in zip(rings, areas) if a <= 0]
+    sizes = [-a for a in areas if a <= 0]
+    alone = []
+    for ring, area in zip(rings, areas):
+        if area > 0:
+            holders = [i for i, m in enumerate(members) if _around(m[0], ring)]
+            if holders:
+                members[min(holders, key=sizes.__getitem__)].append(ring)
+            else:
+                alone.append([ring])
+    return members + alone
+
+
+def decode_shape(data: bytes) -> tuple[str, list[list[np.ndarray]]] | None:
+    """(kind, parts) of one record, None for a null shape; rings are rows of (x, y)."""
+    kind = struct.unpack_from("<i", data)[0] % 10 if len(data) >= 4 else 0
+    if kind == 0:
         return None
-    try:
-        if kind == "N":
-            return int(float(text)) if decimals == 0 else float(text)
-        if kind == "F":
-            return float(text)
-        if kind == "L":
-            return text.upper() in ("T", "Y")
-        if kind == "D":
-            return datetime.date(int(text[:4]), int(text[4:6]), int(text[6:8]))
-    except ValueError:
-        return None
-    return text
-
-
-def _signed_area(ring) -> float:
-    return sum(ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1] for i in range(len(ring) - 1)) / 2.0
-
-
-def _inside(pt, ring) -> bool:
-    x, y = pt
-    inside = False
-    for (ax, ay), (bx, by) in zip(ring, ring[1:]):
-        if (ay <= y < by or by <= y < ay) and x < ax + (y - ay) * (bx - ax) / (by - ay):
-            inside = not inside
-    return inside
-
-
-def _decode(content: bytes):
-    """(kind, parts) of one .shp record content, or None for a null shape."""
-    (stype,) = struct.unpack("<i", content[:4])
-    base = stype % 10 if stype not in (0,) else 0
-    if base == 0:
-        return None
-    if base == 1:
-        x, y = struct.unpack("<dd", content[4:20])
-        return "Point", [[[(x, y)]]]
-    if base == 8:
-        (n,) = struct.unpack("<i", content[36:40])
-        pts = struct.unpack(f"<{2 * n}d", content[40:40 + 16 * n])
-        return "MultiPoint", [[[(pts[2 * i], pts[2 * i + 1])]] for i in range(n)]
-    n_parts, n_points = struct.unpack("<ii", content[36:44])
-    starts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts])) + [n_points]
-    off = 44 + 4 * n_parts
-    pts = struct.unpack(f"<{2 * n_points}d", content[off:off + 16 * n_points])
-    rings = [[(pts[2 * i], pts[2 * i + 1]) for i in range(starts[k], starts[k + 1])] for k in range(n_parts)]
-    if base == 3:
-        if len(rings) == 1:
-            return "LineString", [[rings[0]]]
-        return "MultiLineString", [[r] for r in rings]
-    shells, holes = [], []
-    for r in rings:
-        (shells if _signed_area(r) <= 0 else holes).append(r)
-    members = [[s] for s in shells]
-    for h in holes:
-        owner = next((m for m in members if _inside(h[0], m[0])), None)
-        if owner is None:
-            members.append([h])
-        else:
-            owner.append(h)
-    return ("Polygon" if len(members) == 1 else "MultiPolygon"), members
-
-
-def _geometry(decoded):
-    if decoded is None:
-        return None
-    kind, parts = decoded
-    xs = [v[0] for p in parts for r in p for v in r]
-    ys = [v[1] for p in parts for r in p for v in r]
-    parts_rows = [[[(float(x), float(y)) for x, y in r] for r in p] for p in parts]
-    return (kind, parts_rows, min(xs), min(ys), max(xs), max(ys))
-
-
-class _Range(InputPartition):
-    def __init__(self, shp: str, start: int, stop: int):
-        super().__init__((shp, start, stop))
-        self.shp, self.start, self.stop = shp, start, stop
-
-
-class ShapefileDataSource(DataSource):
-    """``spark.read.format("shapefile").load(folder)`` after registering this class."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "shapefile"
-
-    def _files(self) -> list[str]:
-        path = self.options.get("path")
-        if os.path.isfile(path):
-            return [path]
-        return sorted(os.path.join(path, f) for f in os.listdir(path) if f.lower().endswith(".shp"))
-
-    def schema(self) -> T.StructType:
-        fields = [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("record_no", T.LongType()),
-            T.StructField("geom", GEOMETRY_TYPE),
-        ]
-        files = self._files()
-        if files:
-            dbf = os.path.splitext(files[0])[0] + ".dbf"
-            if os.path.exists(dbf):
-                for name, kind, _, decimals in _dbf_header(dbf)[3]:
-                    fields.append(T.StructField(name.lower(), _field_type(kind, decimals)))
-        return T.StructType(fields)
-
-    def reader(self, schema: T.StructType) -> DataSourceReader:
-        return _ShapefileReader(self._files(), schema, int(self.options.get("records_per_partition", 50_000)))
-
-
-class _ShapefileReader(DataSourceReader):
-    def __init__(self, files: list[str], schema: T.StructType, per_partition: int):
-        self.files, self.schema, self.per_partition = files, schema, per_partition
-
-    def partitions(self) -> list[InputPartition]:
-        parts = []
-        for shp in self.files:
-            shx = os.path.splitext(shp)[0] + ".shx"
-            n = max(0, (os.path.getsize(shx) - 100) // 8)
-            for start in range(0, n, self.per_partition):
-                parts.append(_Range(shp, start, min(n, start + self.per_partition)))
-        return parts
-
-    def read(self, partition: _Range) -> Iterator[tuple]:
-        stem = os.path.splitext(partition.shp)[0]
-        n_attr = len(self.schema.fields) - 3
-        with open(stem + ".shx", "rb") as shx, open(partition.shp, "rb") as shp:
-            dbf = open(stem + ".dbf", "rb") if os.path.exists(stem + ".dbf") and n_attr else None
-            try:
-                meta = _dbf_header(stem + ".dbf") if dbf else None
-                for i in range(partition.start, partition.stop):
-                    shx.seek(100 + 8 * i)
-                    offset_words, length_words = struct.unpack(">ii", shx.read(8))
-                    shp.seek(offset_words * 2 + 8)
-                    geom = _geometry(_decode(shp.read(length_words * 2)))
-                    attrs = [None] * n_attr
-                    if meta and i < meta[0]:
-                        dbf.seek(meta[1] + i * meta[2])
-                        row = dbf.read(meta[2])
-                        if row[:1] != b"*":
-                            pos = 1
-                            for k, (_, kind, width, decimals) in enumerate(meta[3][:n_attr]):
-                                attrs[k] = _convert(row[pos:pos + width], kind, decimals)
-                                pos += width
-                    yield (partition.shp, i + 1, geom, *attrs)
-            finally:
-                if dbf:
-                    dbf.close()
-
-
-def read_shapefile(spark: SparkSession, path: str, records_per_partition: int = 50_000) -> DataFrame:
-    """Read every shapefile set in folder ``path`` into ``file_name, record_no, geom``
-    and the typed ``.dbf`` attribute columns."""
-    ship_package(spark)
-    spark.dataSource.register(ShapefileDataSource)
-    return spark.read.format("shapefile").option("records_per_partition", records_per_partition).load(path)
+    if kind == 1:
+        return "Point", [[np.frombuffer(data, "<f8", 2, 4).reshape(1, 2)]]
+    if kind == 8:
+        n = struct.unpack_from("<i", data, 36)[0]
+        return "MultiPoint", [[p.reshape(1, 2)] for p in np.frombuffer(data, "<f8", 2 * n, 40).reshape(-1, 2)]
+    n_rings, n_points = struct.unpack_from("<ii", data, 36)
+    starts = np.frombuffer(data, "<i4", n_rings, 44)
+    points = np.frombuffer(data, "<f8", 2 * n_points, 44 + 4 * n_rings).reshape(-1, 2)
+    rings = np.split(points, starts[1:]) if n_rings else []
+    name, parts = ("LineString", [[r] for r in rings]) if kind == 3 else ("Polygon", _members(rings))
+    return (name if len(parts) == 1 else f"Multi{name}"), parts
+
+
+def _geometries(shapes: list) -> pa.Array:
+    """Decoded shapes as one Arrow column, filled level by level."""
+    parts = [p for s in shapes if s for p in s[1]]
+    rings = [r for p in parts for r in p]
+    points = np.concatenate(rings or [np.zeros((0, 2))])
+    ends = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(np.array(sizes, int))]).astype(np.int32))
+    vertices = pa.StructArray.from_arrays([pa.array(points[:, 0]), pa.array(points[:, 1])], fields=list(VERTEX))
+    column = pa.ListArray.from_arrays(ends([len(r) for r in rings]), vertices)
+    column = pa.ListArray.from_arrays(ends([len(p) for p in parts]), column)
+    column = pa.ListArray.from_arrays(ends([len(s[1]) if s else 0 for s in shapes]), column)
+    boxes = []
+    for shape in shapes:
+        corners = [c for p in (shape[1] if shape else ()) for r in p if len(r) for c in (r.min(0), r.max(0))]
+        boxes.append([*np.min(corners, 0).tolist(), *np.max(corners, 0).tolist()] if corners else [None] * 4)
+    kinds = pa.array([s[0] if s else None for s in shapes], pa.string())
+    bounds = [pa.array(b, pa.float64()) for b in zip(*boxes)] if boxes else [pa.array([], pa.float64())] * 4
+    return pa.StructArray.from_arrays([kinds, column, *bounds], fields=list(GEOMETRY), mask=pa.array([s is None for s in shapes], pa.bool_()))
+
+
+def _attributes(fields: bytes | None, rows: bytes | None, n: int) -> list[dict[str, str | None]]:
+    """Attribute texts by upper-case field name; rows missing or marked as deleted have none."""
+    if not fields or rows is None:
+        return [{}] * n
+    places, at = {}, 1
+    for i in range(32, len(fields) - 31, 32):
+        if fields[i] == 0x0D:
+            break
+        name = fields[i : i + 11].split(b"\0")[0].decode("ascii", "replace").upper()
+        places[name] = (at, at + fields[i + 16])
+        at += fields[i + 16]
+    width = struct.unpack_from("<H", fields, 10)[0]
+    found = []
+    for i in range(n):
+        row = rows[i * width : (i + 1) * width]
+        whole = len(row) == width and row[:1] != b"*"
+        texts = {k: row[a:b].decode("utf-8", "replace").rstrip(" \0") for k, (a, b) in places.items()} if whole else {}
+        found.append({k: t or None for k, t in texts.items()})
+    return found
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, first, data, fields, rows in zip(*(c.to_pylist() for c in batch.columns)):
+            shapes, at = [], 0
+            while at + 8 <= len(data):
+                size = max(struct.unpack_from(">i", data, at + 4)[0], 0) * 2
+                shapes.append(decode_shape(data[at + 8 : at + 8 + size]))
+                at += 8 + size
+            n = len(shapes)
+            attributes = pa.array([list(a.items()) for a in _attributes(fields, rows, n)], pa.map_(pa.string(), pa.string()))
+            numbers = pa.array(range(first + 1, first + n + 1), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * n, pa.string()), numbers, _geometries(shapes), attributes],
+                names=["set_name", "record_no", "geom", "attributes"],
+            )
+
+
+def read_shapefile_sets(sets: DataFrame) -> ReadResult:
+    """Read sets given as ``set_name``, ``shp`` and ``dbf`` (binary, ``dbf`` may be null).
+
+    Rows: ``set_name``, ``record_no`` from 1, ``geom`` (null for a null shape) and
+    ``attributes``, a map from upper-case field name to text without trailing spaces, null
+    where blank. A set whose geometry file is cut short gives no rows; it is listed under
+    ``malformed`` with its contents and the reason.
+    """
+    checked = sets.withColumn("reason", defect("shp"))
+    runs = checked.filter("reason IS NULL").select("set_name", "shp", "dbf").mapInArrow(
+        _runs, "set_name string, first long, shapes binary, fields binary, rows binary"
+    )
+    rows = runs.repartition("set_name", "first").mapInArrow(
+        _decode, f"set_name string, record_no long, geom {GEOMETRY_DDL}, attributes map<string, string>"
+    )
+    return ReadResult(rows, checked.filter("reason IS NOT NULL"))
+
+
+def read_shapefile(spark: SparkSession, path: str) -> ReadResult:
+    """Read every shapefile set in folder ``path``, on any file system that Spark reads;
+    ``set_name`` is the path of the files without their extension."""
+    files = spark.read.format("binaryFile").load(path)
+    stem, ending = F.regexp_replace("path", r"\.[^./]*$", ""), F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1))
+    named = lambda kind: files.filter(ending == kind).select(stem.alias("set_name"), F.col("content").alias(kind))
+    return read_shapefile_sets(named("shp").join(named("dbf"), "set_name", "left"))

@@ -62,10 +62,8 @@ def _brute_cover(points, zones):
 
 
 @pytest.mark.parametrize("cell", [0.1, 0.25, 1.0, 7.0])
-@pytest.mark.parametrize("max_rows", [10_000_000, 0])
-def test_points_in_polygons_equals_cross_join(spark, points, zones, cell, max_rows):
-    got = joins.points_in_polygons(points, zones, x="px", y="py", geom="zgeom", cell_size=cell,
-                                   broadcast_max_rows=max_rows, salt=3)
+def test_points_in_polygons_equals_cross_join(spark, points, zones, cell):
+    got = joins.points_in_polygons(points, zones, x="px", y="py", geom="zgeom", cell_size=cell)
     expected = _brute_cover(points, zones)
     assert _pairs(got, "pid", "zid") == _pairs(expected, "pid", "zid")
 
@@ -77,12 +75,9 @@ def test_anti_and_left_joins(spark, points, zones):
 
 
 def test_no_nested_loop_in_plans(spark, points, zones):
-    for max_rows in (10_000_000, 0):
-        df = joins.points_in_polygons(points, zones, x="px", y="py", geom="zgeom", broadcast_max_rows=max_rows)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "NestedLoop" not in plan and "Cartesian" not in plan
-        if max_rows > 0:
-            assert "BroadcastHashJoin" in plan
+    df = joins.points_in_polygons(points, zones, x="px", y="py", geom="zgeom")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 @pytest.mark.parametrize("predicate", ["covered", "intersects"])

@@ -6,16 +6,18 @@ import os
 import struct
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from geolattice.plans.loading import load_point_csv
 from geolattice.sources.csv_geometry import read_points_csv, read_polygons_csv
 from geolattice.sources.csv_table import csv_strings, register_st_point
 from geolattice.sources.geojson import read_geojson
 from geolattice.sources.landing import read_text_lines
-from geolattice.sources.shapefile import read_shapefile
-from geolattice.sources.wkt import read_wkt
+from geolattice.sources.shapefile import decode_shape, read_shapefile
+from geolattice.sources.wkt import read_wkt, unescaped_field, write_wkt
 
 
 def lines(spark, *texts):
@@ -167,7 +169,7 @@ def _polygon(rings):
     return body + struct.pack(f"<{2 * len(pts)}d", *[c for p in pts for c in p])
 
 
-def test_shapefile_split_across_tasks(spark):
+def test_shapefile_sets_in_runs(spark, monkeypatch):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     shell = [(0, 0), (0, 10), (10, 10), (10, 0), (0, 0)]  # clockwise
     hole = [(4, 4), (6, 4), (6, 6), (4, 6), (4, 4)]  # counter-clockwise
@@ -175,19 +177,51 @@ def test_shapefile_split_across_tasks(spark):
     point = struct.pack("<idd", 1, 3.0, 4.0)
     null = struct.pack("<i", 0)
     records = [_polygon([shell, hole]), _polygon([shell, far]), point, null, _polygon([far])]
-    attrs = [(False, b"a", 10), (False, b"b", 20), (False, b"c", 30), (True, b"d", 40), (False, b"e", 50)]
+    attrs = [(False, b"a", 10), (False, b"b", 20), (False, b"c", 30), (True, b"d", 40), (False, "é".encode(), 50)]
     _write_shapefile(os.path.join(d, "zones"), records, attrs)
     _write_shapefile(os.path.join(d, "more"), records[:2], attrs[:2])
-    df = read_shapefile(spark, d, records_per_partition=2)
-    assert df.rdd.getNumPartitions() == 4
-    rows = sorted(df.collect(), key=lambda r: (r.file_name, r.record_no))
+    with open(os.path.join(d, "zones.shp"), "rb") as f:
+        whole = f.read()
+    with open(os.path.join(d, "cut.shp"), "wb") as f:
+        f.write(whole[:-3])
+    monkeypatch.setattr("geolattice.sources.shapefile.RUN_RECORDS", 2)
+    found = read_shapefile(spark, d)
+    assert [(os.path.basename(r.set_name), bytes(r.shp)) for r in found.malformed.collect()] == [("cut", whole[:-3])]
+    rows = sorted(found.rows.collect(), key=lambda r: (r.set_name, r.record_no))
     more, zones = rows[:2], rows[2:]
-    assert len(more) == 2 and len(zones) == 5
-    assert zones[0].geom.kind == "Polygon" and len(zones[0].geom.parts[0]) == 2
+    assert [r.record_no for r in more] == [1, 2] and [r.record_no for r in zones] == [1, 2, 3, 4, 5]
+    assert zones[0].geom.kind == "Polygon" and [len(r) for r in zones[0].geom.parts[0]] == [5, 5]
     assert zones[1].geom.kind == "MultiPolygon"
     assert zones[2].geom.kind == "Point" and zones[2].geom.xmin == 3.0
-    assert zones[3].geom is None and zones[3].name is None
-    assert (zones[4].name, zones[4].pop) == ("e", 50)
+    assert zones[3].geom is None and zones[3].attributes == {}
+    assert zones[4].attributes == {"NAME": "é", "POP": "    50"}
+
+
+def test_holes_go_to_the_smallest_shell_around_them():
+    box = lambda a, b: np.array([(a, a), (a, b), (b, b), (b, a), (a, a)], float)
+    outer, inner = box(0, 10), box(3, 7)  # an island within the first hole
+    lake, pond, stray = box(2, 8)[::-1], box(4, 5)[::-1], box(20, 21)[::-1]
+    touching = np.array([(0, 0), (2, 1), (1, 2), (0, 0)], float)  # meets the outer shell in its corner
+    _, parts = decode_shape(_polygon([outer.tolist(), inner.tolist(), lake.tolist(), pond.tolist(), stray.tolist(), touching.tolist()]))
+    assert [[r.tolist() for r in p] for p in parts] == [
+        [outer.tolist(), lake.tolist(), touching.tolist()], [inner.tolist(), pond.tolist()], [stray.tolist()]
+    ]
+
+
+def test_wkt_export_reads_back_exactly(spark, tmp_path):
+    texts = ["POINT (1e-7 -0.1)", "LINESTRING (0 0, 1 2)", "POLYGON ((0 0, 0 4, 4 4, 0 0), (1 2, 1 3, 2 3, 1 2))", "MULTIPOINT (1 2, 3 4)",
+             "MULTILINESTRING ((0 0, 1 1), (2 2, 3 3))", "MULTIPOLYGON (((0 0, 0 1, 1 1, 0 0)), ((5 5, 5 6, 6 6, 5 5)))", "POLYGON EMPTY"]
+    labels = [None, "", " a\tb ", 'q"\\t\\', "line\nbreak\r", "\\N", "é,"]
+    shapes = read_wkt(lines(spark, *(f"{t}\tx" for t in texts))).rows.select("line_no", "geom")
+    named = shapes.join(spark.createDataFrame([(i + 1, x) for i, x in enumerate(labels)], "line_no long, name string"), "line_no")
+    write_wkt(named, f"{tmp_path}/out")
+    written = read_text_lines(spark, f"{tmp_path}/out/*.txt")
+    back = read_wkt(written, column=2).rows.select(
+        unescaped_field(F.get("fields", 0)).cast("long").alias("line_no"), "geom", unescaped_field(F.get("fields", 1)).alias("name")
+    )
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, named.select("line_no", "geom", "name").collect()))
+    short = read_wkt(lines(spark, "a\tPOINT (1 2)"), column=2, skip_malformed=True)
+    assert [r.reason for r in short.malformed.collect()] == ["too few fields"]
 
 
 def test_read_csv_table_and_to_spatial_table(spark):
