@@ -1,6 +1,6 @@
 """Spatial data layout: clustered Parquet copies and balanced (KD-tree) tiles.
 
-* :func:`write_clustered` orders rows by a Z-order (Morton) key of their point and
+* :func:`write_clustered` orders rows by the place of their point on a Hilbert curve and
   range-partitions on it, so each file and row group covers a compact area and its
   Parquet min/max statistics on x and y let later range queries skip it. Rows without
   a usable point go to their own files (partition ``has_point=false``).
@@ -26,25 +26,31 @@ from ..functions import geometry as G
 from ..session import cut_lineage
 
 
-def _spread16(v: Column) -> Column:
-    """Spread the low 16 bits of a long so that bit i moves to bit 2i."""
-    v = v.bitwiseOR(F.shiftleft(v, 8)).bitwiseAND(F.lit(0x00FF00FF))
-    v = v.bitwiseOR(F.shiftleft(v, 4)).bitwiseAND(F.lit(0x0F0F0F0F))
-    v = v.bitwiseOR(F.shiftleft(v, 2)).bitwiseAND(F.lit(0x33333333))
-    v = v.bitwiseOR(F.shiftleft(v, 1)).bitwiseAND(F.lit(0x55555555))
-    return v
+def hilbert_key(x: Column | str, y: Column | str, bits: int = 20) -> Column:
+    """Place of a longitude/latitude point along a Hilbert curve through 2**bits steps per
+    axis; null for an unusable point. Points beyond the world's bounds count as on them.
 
-
-def morton_key(x: Column | str, y: Column | str, bits: int = 16) -> Column:
-    """Z-order key of a longitude/latitude point on a 2**bits grid per axis; null for
-    an unusable point."""
+    Neighbours on the curve are neighbours in space, so a stretch of it is a compact area.
+    """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    scale = (1 << bits) - 1
-    qx = F.least(F.greatest(F.floor((x + 180.0) / 360.0 * scale), F.lit(0)), F.lit(scale)).cast("long")
-    qy = F.least(F.greatest(F.floor((y + 90.0) / 180.0 * scale), F.lit(0)), F.lit(scale)).cast("long")
-    key = _spread16(qx).bitwiseOR(F.shiftleft(_spread16(qy), 1))
-    return F.when(G.valid_point(x, y), key)
+    steps = (1 << bits) - 1
+    place = lambda share: F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * steps).cast("long")
+    start = F.struct(
+        place((x + 180.0) / 360.0).alias("x"), place((y + 90.0) / 180.0).alias("y"), F.lit(0).cast("long").alias("key")
+    )
+
+    def descend(at: Column, half: Column) -> Column:
+        """Pick the quadrant of the square, and turn it as the curve runs through it."""
+        right, top = at["x"] >= half, at["y"] >= half
+        a, b = at["x"] % half, at["y"] % half
+        quadrant = F.when(right, F.when(top, 2).otherwise(3)).otherwise(F.when(top, 1).otherwise(0))
+        across = F.when(top, a).when(right, half - 1 - b).otherwise(b)
+        along = F.when(top, b).when(right, half - 1 - a).otherwise(a)
+        return F.struct(across.alias("x"), along.alias("y"), (at["key"] * 4 + quadrant).alias("key"))
+
+    halves = F.array(*(F.lit(1 << i).cast("long") for i in reversed(range(bits))))
+    return F.when(G.valid_point(x, y), F.aggregate(halves, start, descend, lambda at: at["key"]))
 
 
 def write_clustered(
@@ -54,34 +60,24 @@ def write_clustered(
     x: str = "x",
     y: str = "y",
     rows_per_file: int = 250_000,
-    min_files: int = 8,
+    min_files: int = 32,
     row_group_bytes: int = 16 * 1024 * 1024,
 ) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet clustered in space and return the table as
-    read back (input columns only, all rows kept).
-
-    The sort key is a space-filling order: the KD tile of the point (balanced tiles
-    by exact medians, so the layout is repeatable; about one file per tile), then the Z-order key inside the
-    tile. Range partitioning on that key gives each file one compact rectangle, so its
-    x and y statistics are tight; sorting within files does the same for row groups.
-    Rows without a usable point go to their own files (``has_point=false``).
+    """Write ``df`` to new folder ``path`` as Parquet clustered in space and return the table
+    as read back (input columns only, all rows kept).
+
+    One range partitioning on the place along a Hilbert curve gives each file a compact area, so its x and
+    y statistics are tight; sorting within files does the same for row groups. A hash of the
+    row splits places that hold more rows than a file. Rows without a usable point go to
+    their own files (``has_point=false``).
     """
-    n = df.count()
-    n_files = max(min_files, math.ceil(n / rows_per_file))
-    depth = max(1, math.ceil(math.log2(n_files)))
-    valid = df.filter(G.valid_point(x, y)).select(x, y)
-    _, leaves = balanced_tiles(valid, depth, x=x, y=y, exact=True)
-    keyed = (
-        df.withColumn("_tile", point_tile(x, y, leaves))
-        .withColumn("_z", morton_key(x, y))
-        .withColumn("has_point", F.col("_z").isNotNull())
-    )
+    n_files = max(min_files, math.ceil(df.count() / rows_per_file))
+    keyed = df.withColumn("_place", hilbert_key(x, y)).withColumn("has_point", F.col("_place").isNotNull()).withColumn("_row", F.xxhash64(*df.columns))
     (
-        keyed.repartitionByRange(len(leaves), F.col("_tile").asc_nulls_first(), F.col("_z").asc_nulls_first())
-        .sortWithinPartitions("_tile", "_z")
-        .drop("_tile", "_z")
-        .write.mode("overwrite")
-        .option("parquet.block.size", row_group_bytes)
+        keyed.repartitionByRange(n_files, F.col("_place").asc_nulls_first(), "_row")
+        .sortWithinPartitions("has_point", "_place")
+        .drop("_place", "_row")
+        .write.option("parquet.block.size", row_group_bytes)
         .partitionBy("has_point")
         .parquet(path)
     )

@@ -74,7 +74,7 @@ def test_odd_clean_table_has_one_row_per_id(spark, data_root):
 def test_clustered_copy_answers_range_queries_and_skips_files(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     raw = inputs.raw_checkins(spark, sf)
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/copy"
     back = layout.write_clustered(raw, out, min_files=16)
     assert rows_of(back) == rows_of(raw)
     window = {"xmin": -87.5, "xmax": -86.5, "ymin": 33.0, "ymax": 34.0}
@@ -96,3 +96,11 @@ def test_clustered_copy_answers_range_queries_and_skips_files(spark, data_root):
                 if sx.max >= window["xmin"] and sx.min <= window["xmax"] and sy.max >= window["ymin"] and sy.min <= window["ymax"]:
                     hit += 1
     assert total >= 16 and hit <= total // 3, (hit, total)
+
+
+def test_hilbert_key_steps_between_neighbours(spark):
+    cells = [(i, j) for i in range(8) for j in range(8)]
+    rows = [(i, j, (i + 0.3) / 7 * 360 - 180, (j + 0.3) / 7 * 180 - 90) for i, j in cells] + [(-1, -1, None, 1.0)]
+    keys = spark.createDataFrame(rows, "i int, j int, x double, y double").select("i", "j", layout.hilbert_key("x", "y", 3).alias("k")).collect()
+    path = [(r.i, r.j) for r in sorted((r for r in keys if r.k is not None), key=lambda r: r.k)]
+    assert len(path) == 64 and all(abs(a - c) + abs(b - d) == 1 for (a, b), (c, d) in zip(path, path[1:]))
