@@ -21,21 +21,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..session import ship_package
+from .tables import free_shuffle_files, release, stored
 
 LENGTH = 200
 GRAM = 32
 TASK_FRAGMENTS = 20_000
 BLOCK = 1 << 19
 SALT = 32
-KEY = ["text_a", "text_b"]
+KEY = ["text_key", "size"]
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _keys(text: str) -> list[Column]:
-    """128 bits that stand for a whole text."""
-    return [F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")]
+    """Hash and length in bytes, which stand for a whole text."""
+    return [F.xxhash64(text).alias("text_key"), F.octet_length(text).alias("size")]
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -84,6 +85,7 @@ def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """One row per anchor, with a hash of the fragment around it."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -93,42 +95,54 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         row = np.searchsorted(begins, position, "right") - 1
         inside = position + GRAM <= begins[row + 1]
         row, position, found = row[inside], position[inside], found[inside]
+        first = np.maximum(position - (length - GRAM), begins[row])
+        last = np.minimum(position + length, begins[row + 1])
+        # Where an end of the text cuts a fragment short is part of what it is.
+        seed = (position - first) * (length + 1) + last - position
+        view = memoryview(data)
+        pieces = zip(first.tolist(), last.tolist(), seed.tolist())
+        fragments = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b], s) for a, b, s in pieces), np.uint64, len(row))
         yield pa.RecordBatch.from_arrays(
             [
                 *(batch.column(c).take(pa.array(row)) for c in KEY),
                 pa.array((position - begins[row]).astype(np.int32)),
                 pa.array(found.view(np.int64)),
+                pa.array(fragments.view(np.int64)),
             ],
-            names=[*KEY, "at", "anchor"],
+            names=[*KEY, "at", "anchor", "fragment"],
         )
 
 
+FRAGMENTS = pa.schema(
+    [
+        ("shard", pa.int64()),
+        ("anchor", pa.int64()),
+        ("fragment", pa.int64()),
+        ("common", pa.bool_()),
+        ("low", pa.int32()),
+        ("high", pa.int32()),
+        ("bytes", pa.binary()),
+    ]
+)
+
+
 def _cut_fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor; beyond the ends of a text stand 254 and 255, which are
-    no part of UTF-8."""
-    before, after = length - GRAM, length
-    names = [*KEY, "at", "anchor", "low", "high", "fragment", "bytes"]
+    """The bytes around each anchor; zeros stand beyond the ends of a text. Strings that
+    start from ``low`` to ``high`` lie within it."""
+    before = length - GRAM
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in names}
-        for a, b, text, places in zip(*(batch.column(c).to_pylist() for c in (*KEY, "text", "places"))):
-            padded = b"\xfe" * before + text + b"\xff" * after
-            for place in places:
-                piece = padded[place["at"] : place["at"] + before + after]
-                # Strings that start from ``low`` to ``high`` lie within the text.
-                low = max(before - place["at"], 0)
-                high = min(before, before + len(text) - place["at"] - length)
-                values = (a, b, place["at"], place["anchor"], low, high, xxhash.xxh3_128_digest(piece), piece)
-                for name, value in zip(names, values):
-                    rows[name].append(value)
-            if len(rows["at"]) > TASK_FRAGMENTS:
-                yield _fragment_batch(rows)
-                rows = {name: [] for name in names}
-        yield _fragment_batch(rows)
-
-
-def _fragment_batch(rows: dict[str, list]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), types)], names=list(rows))
+        rows = []
+        for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("text_key", "text", "wanted"))):
+            padded = b"\0" * before + text + b"\0" * length
+            for w in wanted:
+                low, high = max(before - w["at"], 0), min(before, before + len(text) - w["at"] - length)
+                piece = padded[w["at"] : w["at"] + before + length]
+                rows.append((key, w["anchor"], w["fragment"], w["common"], low, high, piece))
+            if len(rows) > TASK_FRAGMENTS:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), FRAGMENTS)], schema=FRAGMENTS)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), FRAGMENTS)], schema=FRAGMENTS)
 
 
 def merge_orders(
@@ -180,80 +194,98 @@ def _compare(key, rows: pa.Table, length: int) -> pa.Table:
     table = np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
     low, high = rows.column("low").to_numpy(), rows.column("high").to_numpy()
     first, last = merge_orders(rows.column("anchor").to_numpy(), table, low, high, length)
-    copies = rows.column("places").to_numpy() > 1
-    first, last = np.where(copies, low, first), np.where(copies, high, last)
     found = first <= last
-    return pa.table(
-        {
-            "fragment": rows.column("fragment").filter(pa.array(found)),
-            "first": first[found].astype(np.int32),
-            "last": last[found].astype(np.int32),
-        }
+    alike = rows.select(["anchor", "fragment"]).filter(pa.array(found))
+    return alike.append_column("first", pa.array(first[found].astype(np.int32))).append_column(
+        "last", pa.array(last[found].astype(np.int32))
     )
 
 
 def _by_count(large: DataFrame, length: int) -> DataFrame:
     """The same for fragments of anchors too common for one task: their strings are counted."""
-    strings = large.select("anchor", "fragment", "places", "bytes", F.explode(F.sequence("low", "high")).alias("start"))
-    hashed = strings.withColumn("string", F.substring("bytes", F.col("start") + 1, F.lit(length))).select(
-        "anchor", "fragment", "places", "start", *_keys("string")
+    strings = large.select("anchor", "fragment", "bytes", F.explode(F.sequence("low", "high")).alias("start"))
+    string = F.substring("bytes", F.col("start") + 1, F.lit(length))
+    hashed = strings.select(
+        "anchor", "fragment", "start", F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b")
     )
     # Two anchors may both hold a string, so it counts once for each of them.
-    string = ["anchor", "start", *KEY]
-    shared = hashed.groupBy(*string).agg(F.sum("places").alias("n")).filter("n > 1").drop("n")
+    same = ["anchor", "start", "a", "b"]
+    shared = hashed.groupBy(*same).agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     return (
-        hashed.join(shared, string, "left_semi")
-        .groupBy("fragment")
+        hashed.join(shared, same, "left_semi")
+        .groupBy("anchor", "fragment")
         .agg(F.min("start").alias("first"), F.max("start").alias("last"))
     )
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, task_fragments: int = TASK_FRAGMENTS) -> DataFrame:
-    """(text_a, text_b, spans): bytes of each text that lie in a string of ``length`` bytes
+    """(text_key, size, spans), stored: bytes of each text that lie in a string of ``length`` bytes
     which also starts anywhere else. ``spans`` are struct<start, end>, end exclusive, in any
     order, and may overlap. Rows equal in text have one entry."""
     texts = docs.filter(F.octet_length("text") >= length).select("doc_id", F.col("text").cast("binary").alias("text"), *_keys("text"))
-    copies = texts.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.first(F.octet_length("text")).alias("size"))
-    marks = stored(
-        texts.select(*KEY, "text").mapInArrow(
-            lambda batches: _find_anchors(batches, length), "text_a long, text_b long, at int, anchor long"
-        ),
-        "anchors",
+    copies = texts.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    marks = texts.select(*KEY, "text").mapInArrow(
+        lambda batches: _find_anchors(batches, length), "text_key long, size int, at int, anchor long, fragment long"
     )
-    place = F.struct(*KEY, "at")
-    shared = marks.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("anchor")
-    places = marks.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(F.collect_set(F.struct("at", "anchor")).alias("places"))
-    # One row stands for all copies of a text; the id among the keys spreads the copies over tasks.
-    wanted = places.join(copies, KEY).select(F.col("text_a").alias("_a"), F.col("text_b").alias("_b"), F.col("doc_id").alias("_id"), "places")
-    same = (F.col("text_a") == F.col("_a")) & (F.col("text_b") == F.col("_b")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    one = texts.join(wanted, same).select(*KEY, "text", "places")
-    fragments = stored(
-        one.mapInArrow(
-            lambda batches: _cut_fragments(batches, length),
-            "text_a long, text_b long, at int, anchor long, low int, high int, fragment binary, bytes binary",
-        ),
-        "fragments",
+    # Anchors that stand once are done with; copies of one text count as one place here.
+    place = F.xxhash64("text_key", "at")
+    shared = (
+        marks.groupBy("anchor")
+        .agg(F.min(place).alias("a"), F.max(place).alias("b"), F.min("fragment").alias("c"), F.max("fragment").alias("d"))
+        .filter("a != b")
+        .select("anchor", (F.col("c") != F.col("d")).alias("mixed"))
     )
+    places = stored(marks.join(shared, "anchor"), "places")
+    free_shuffle_files(docs.sparkSession)
+    # Fragments equal as a whole repeat all their strings, and one of them stands for all.
     distinct = stored(
-        fragments.groupBy("anchor", "fragment", "low", "high", "bytes").agg(
-            F.count("*").alias("places"), F.min("text_a").alias("shard")
+        places.groupBy("anchor", "fragment", "mixed").agg(
+            F.count("*").alias("places"), F.min(F.struct(*KEY, "at")).alias("place")
         ),
         "distinct-fragments",
     )
-    common = distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > task_fragments).select("anchor")
-    buckets = distinct.count() // task_fragments + 1
-    solved = (
-        distinct.join(common, "anchor", "left_anti")
+    mixed = distinct.filter("mixed")
+    common = mixed.groupBy("anchor").agg((F.count("*") > task_fragments).alias("common"))
+    wanted = (
+        mixed.join(common, "anchor")
+        .groupBy("place.text_key", "place.size")
+        .agg(F.collect_list(F.struct("place.at", "anchor", "fragment", "common")).alias("wanted"))
+        .join(copies, KEY)
+        .select(F.col("text_key").alias("_key"), F.col("size").alias("_size"), F.col("doc_id").alias("_id"), "wanted")
+    )
+    # One row stands for all copies of a text; the id among the keys spreads the copies over tasks.
+    same = (F.col("text_key") == F.col("_key")) & (F.col("size") == F.col("_size")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    fragments = (
+        texts.join(wanted, same)
+        .select("text_key", "text", "wanted")
+        .mapInArrow(
+            lambda batches: _cut_fragments(batches, length),
+            "shard long, anchor long, fragment long, common boolean, low int, high int, bytes binary",
+        )
+    )
+    buckets = mixed.count() // task_fragments + 1
+    merged = (
+        fragments.filter("NOT common")
         .groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-        .applyInArrow(lambda key, rows: _compare(key, rows, length), "fragment binary, first int, last int")
+        .applyInArrow(lambda key, rows: _compare(key, rows, length), "anchor long, fragment long, first int, last int")
+    )
+    found = merged.unionByName(_by_count(fragments.filter("common"), length)) if common.filter("common").head(1) else merged
+    before = length - GRAM
+    results = distinct.select("anchor", "fragment", "places").join(found, ["anchor", "fragment"], "left").filter(
+        "places > 1 OR first IS NOT NULL"
     )
-    found = solved.unionByName(_by_count(distinct.join(common, "anchor", "left_semi"), length))
-    start = F.col("at") - (length - GRAM)
-    spans = fragments.join(found, "fragment").select(
-        *KEY, F.struct((start + F.col("first")).alias("start"), (start + F.col("last") + length).alias("end")).alias("span")
+    low = F.greatest(before - F.col("at"), F.lit(0))
+    high = F.least(F.lit(before), before + F.col("size") - F.col("at") - length)
+    first = F.when(F.col("places") > 1, low).otherwise(F.col("first"))
+    last = F.when(F.col("places") > 1, high).otherwise(F.col("last"))
+    start = F.col("at") - before
+    spans = places.join(results, ["anchor", "fragment"]).select(
+        *KEY, F.struct((start + first).alias("start"), (start + last + length).alias("end")).alias("span")
     )
     whole = copies.filter("n > 1").select(*KEY, F.struct(F.lit(0).alias("start"), F.col("size").alias("end")).alias("span"))
-    return spans.unionByName(whole).groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
+    result = stored(spans.unionByName(whole).groupBy(*KEY).agg(F.collect_set("span").alias("spans")), "repeated-spans")
+    release(places, distinct)
+    return result
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,8 +322,10 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, task_fragments: int = TA
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
+    ship_package(df.sparkSession)
     docs = df.select("doc_id", "text")
-    spans = stored(repeated_spans(docs, length, task_fragments), "repeated-spans")
+    spans = repeated_spans(docs, length, task_fragments)
+    free_shuffle_files(df.sparkSession)
     salted = spans.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
     ids = docs.select("doc_id", *_keys("text")).distinct().withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALT)).cast("int"))
     by_row = ids.join(salted, [*KEY, "salt"]).select(F.col("doc_id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in KEY), "spans")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path
@@ -13,7 +15,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     that it is worked out once and outlives the executors that made it."""
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    table._stored_at = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables made by ``stored``, once all that is worked out from them is written."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table._stored_at)
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps. It does so once the driver's
+    garbage collector finds that nothing refers to them, which may otherwise be long after."""
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def rank_in_groups(df: DataFrame, group: str, order: Column, ties: list[Column], bits: int = 12) -> DataFrame:
