@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import free_shuffle_files, release, stored
 
 MIN_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]"
@@ -41,7 +41,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.unhex(F.md5(F.col("line").cast("binary"))).alias("hash"),
         F.regexp_count("line", F.lit(WORD + "+")).cast("long").alias("words"),
     )
-    single = stored(hashed, "lines").repartition(*DOC).dropDuplicates([*DOC, "pos"])
+    single = hashed.repartition(*DOC).dropDuplicates([*DOC, "pos"])
     room = F.col("words") * WORD_ROOM + 1
     return single.withColumn("end", F.sum(room).over(Window.partitionBy(*DOC).orderBy("pos"))).withColumn(
         "start", F.col("end") - room
@@ -88,7 +88,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``runs`` are sorted and disjoint ranges of line numbers from 0, both ends included.
     Earlier means a smaller id, or the same document further up.
     """
-    windows = _windows(_lines(docs), min_words)
+    lines = stored(_lines(docs), "lines")
+    windows = _windows(lines, min_words)
     place = F.struct(*DOC, "at")
     shared = (
         windows.groupBy("fingerprint")
@@ -96,7 +97,10 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .filter(F.col("least") != F.col("most"))
         .select("fingerprint")
     )
-    return _later_runs(windows.join(shared, "fingerprint", "left_semi").select(*DOC, "first", "last", "content"))
+    likely = windows.join(shared, "fingerprint", "left_semi").select(*DOC, "first", "last", "content")
+    runs = stored(_later_runs(likely), "line-runs")
+    release(lines)
+    return runs
 
 
 def _later_runs(likely: DataFrame) -> DataFrame:
@@ -181,10 +185,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     docs = docs.filter(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     # A text that holds a run of words twice counts twice.
     places = F.when(F.size(F.array_distinct("grams")) < F.size("grams"), 2).otherwise(1)
-    marks = stored(
+    prints = stored(
         _word_windows(docs, min_words).select("text_hash", F.array_distinct("prints").alias("prints"), places.alias("places")),
         "passages",
-    ).select("text_hash", "places", F.explode("prints").alias("print"))
+    )
+    marks = prints.select("text_hash", "places", F.explode("prints").alias("print"))
     shared = marks.groupBy("print").agg(F.sum("places").alias("places")).filter("places > 1").select("print")
     known = marks.join(shared, "print", "left_semi").groupBy("text_hash").agg(F.collect_set("print").alias("shared"))
     content = lambda i: F.slice("words", i + 1, min_words)
@@ -200,7 +205,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select(*DOC, F.explode(F.filter(windows, lambda w: w.isNotNull())).alias("w"))
         .select(*DOC, F.col("w.first").alias("first"), (F.col("w.first") + min_words - 1).alias("last"), "w.content")
     )
-    return _later_runs(stored(likely, "word-windows"))
+    windows = stored(likely, "word-windows")
+    release(prints)
+    free_shuffle_files(docs.sparkSession)
+    runs = stored(_later_runs(windows), "word-runs")
+    release(windows)
+    return runs
 
 
 def dedup_passages(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -212,7 +222,7 @@ def dedup_passages(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     stay. All rows and other columns stay. Added (replacing a column of the same name):
     ``removed_words`` long.
     """
-    runs = stored(repeated_passages(df.select("doc_id", "text"), min_words), "word-runs").select(
+    runs = repeated_passages(df.select("doc_id", "text"), min_words).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("runs").alias("_runs")
     )
     df = df.drop("removed_words")
@@ -237,5 +247,7 @@ def dedup_passages(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def dedup_text(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``df`` without repeated runs of lines, and then without repeated passages in what is
     left; with ``removed_lines``, ``removed_words`` (those beyond whole lines) and ``emptied``."""
-    cleaned = dedup_passages(stored(dedup_lines(df, min_words), "deduped-lines"), min_words)
+    by_line = stored(dedup_lines(df, min_words), "deduped-lines")
+    free_shuffle_files(df.sparkSession)
+    cleaned = dedup_passages(by_line, min_words)
     return cleaned.withColumn("emptied", F.col("emptied") | ((F.col("removed_words") > 0) & ~F.col("text").rlike(WORD)))

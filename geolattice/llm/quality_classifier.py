@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from math import log1p
 from zlib import crc32
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .text import Adam, WordTable, sigmoid
+from .text import Adam, WordTable, held_in_worker, sigmoid
 
 WORDS = 1 << 14  # hashed words; the structure statistics follow them
 RANK = 6
@@ -105,7 +104,7 @@ def fit_quality(sample: list[tuple[str, int]], passes: int = 15, batch: int = 25
     )
 
 
-@lru_cache(maxsize=2)
+@held_in_worker
 def _arrays(model: FactorisationMachine) -> tuple[np.ndarray, np.ndarray, WordTable]:
     vectors = np.frombuffer(model.vectors, np.float32).reshape(SIZE, RANK)
     return np.frombuffer(model.weights, np.float32), vectors, WordTable(hashed)

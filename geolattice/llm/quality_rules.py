@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .text import Adam, SparseRows, WordTable, mixed, sigmoid, word_hash, word_hashes
+from .text import Adam, SparseRows, WordTable, held_in_worker, mixed, sigmoid, word_hash, word_hashes
 
 FEATURES = 1 << 17
 MIN_WORDS = 50
@@ -108,7 +107,7 @@ def fit_quality_rule(sample: list[tuple[str, int]], steps: int = 80, decay: floa
     return QualityRule(weights.astype(np.float32).tobytes(), float(bias), slope, shift)
 
 
-@lru_cache(maxsize=2)
+@held_in_worker
 def _tables(weights: bytes) -> tuple[WordTable, WordTable, np.ndarray]:
     array = np.frombuffer(weights, np.float32)
     of = array.tolist()

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .text import held_in_worker
 
 # Kinds in the order in which spans with the same start are listed.
 ASSIGN, ACCESS, HEX, CHECKSUM = KINDS = ("assign", "access", "hex", "checksum")
@@ -43,7 +43,7 @@ _BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-@lru_cache(maxsize=1)
+@held_in_worker
 def _automaton():
     import ahocorasick
 

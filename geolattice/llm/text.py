@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import wraps
 
 import numpy as np
 import xxhash
@@ -16,6 +17,27 @@ from pyspark.sql import functions as F
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying loses nothing
 
 
+_held: dict[tuple, object] = {}
+
+
+def held_in_worker(make: Callable) -> Callable:
+    """Keep the last result of ``make`` for the next tasks of this Python worker.
+
+    Workers outlive the steps they serve and such tables are large, so the table of one
+    operator goes when another operator makes its own.
+    """
+
+    @wraps(make)
+    def held(*args):
+        key = (make.__module__, make.__name__, *args)
+        if key not in _held:
+            _held.clear()
+            _held[key] = make(*args)
+        return _held[key]
+
+    return held
+
+
 class WordTable(dict):
     """Values of words, each computed once per Python worker.
 

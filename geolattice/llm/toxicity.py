@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .text import Adam, SparseRows, WordTable, sigmoid
+from .text import Adam, SparseRows, WordTable, held_in_worker, sigmoid
 
 FEATURES = 1 << 18
 
@@ -118,7 +117,7 @@ def fit_toxicity(
     return ToxicityModel(weights.astype(np.float32).tobytes(), float(bias))
 
 
-@lru_cache(maxsize=2)
+@held_in_worker
 def _weight_table(weights: bytes) -> WordTable:
     of = np.frombuffer(weights, np.float32).tolist()
     return WordTable(lambda word: sum(of[f] for f in word_features(word)))
