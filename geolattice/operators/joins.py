@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..functions import predicates as P
 from ..functions.cover import box_within, geometry_covers
 from ..functions.geometry import pinned
+from ..session import ship_package
 
 DEFAULT_CELL_SIZE = 0.25
 # Points-in-polygons joins also clip edges to cell rows, so finer cells pay off there.
@@ -224,6 +225,7 @@ def covered_pairs(
     the corner of its box in the polygon's box, so it is looked for in that one cell only.
     Column names of the two inputs must not overlap; empty geometries match nothing.
     """
+    ship_package(features.sparkSession)
     f, g = F.col(feature_geom), F.col(polygon_geom)
     left = features.filter(f["xmin"].isNotNull()).withColumns(
         {"_cx": cell_of(f["xmin"], cell_size), "_cy": cell_of(f["ymin"], cell_size)}

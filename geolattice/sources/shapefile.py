@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from .landing import ReadResult
 
 RUN_RECORDS = 1000
@@ -192,6 +193,7 @@ def read_shapefile_sets(sets: DataFrame) -> ReadResult:
     where blank. A set whose geometry file is cut short gives no rows; it is listed under
     ``malformed`` with its contents and the reason.
     """
+    ship_package(sets.sparkSession)
     checked = sets.withColumn("reason", defect("shp"))
     runs = checked.filter("reason IS NULL").select("set_name", "shp", "dbf").mapInArrow(
         _runs, "set_name string, first long, shapes binary, fields binary, rows binary"
