@@ -43,9 +43,9 @@ def _digest(parts: Column, separator: str) -> Column:
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the line runs and passages that an earlier document already has."""
-    return line_dedup.dedup_text(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "removed_lines", "emptied", "text"
+    """Documents without the passages, whole lines or not, that an earlier document already has."""
+    return line_dedup.dedup_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "removed_words", "emptied", "text"
     )
 
 

@@ -8,13 +8,17 @@ more than one place can hold a repeat. Those are compared line by line, and sinc
 reach from the fingerprint both ways, together they cover the run to both of its ends.
 Every occurrence but the first goes.
 
-Passages that begin or end inside a line are found in the same way with words in place of
-lines: the fingerprint of a window of words is the least hash of the shorter word runs in it.
+``dedup_passages`` does the same with words in place of lines, and so finds whole lines as well
+as passages that begin or end inside one: the fingerprint of a window of words is the least
+hash of the shorter word runs in it. Only selected fingerprints and their places are
+compared; matches are then extended word by word to both ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import free_shuffle_files, release, stored
@@ -98,26 +102,29 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("fingerprint")
     )
     likely = windows.join(shared, "fingerprint", "left_semi").select(*DOC, "first", "last", "content")
-    runs = stored(_later_runs(likely), "line-runs")
+    runs = stored(_merged(_later(likely).select(*DOC, "first", "last")), "line-runs")
     release(lines)
     return runs
 
 
-def _later_runs(likely: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, runs) of the windows whose content stands earlier."""
+def _later(windows: DataFrame) -> DataFrame:
+    """The windows whose content stands earlier."""
     origin = F.struct(*DOC, "first")
     source = (
-        likely.groupBy("content")
+        windows.groupBy("content")
         .agg(F.min(origin).alias("origin"), F.max(origin).alias("latest"))
         .filter(F.col("origin") != F.col("latest"))
         .select("content", "origin")
     )
-    later = likely.join(source, "content").filter(origin != F.col("origin")).select(*DOC, "first", "last")
-    # Join overlapping ranges of a document into one.
+    return windows.join(source, "content").filter(origin != F.col("origin"))
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, runs): overlapping ranges of a document joined into one."""
     before = Window.partitionBy(*DOC).orderBy("first", "last")
     reach = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        later.withColumn("new", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int"))
+        ranges.withColumn("new", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*DOC, "run")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -164,52 +171,108 @@ def dedup_lines(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def _word_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """``docs`` with ``words``, the hashes of its words; ``grams``, those of all runs of half
-    a window; and ``prints``, the fingerprint of the window that starts at each word."""
-    half = min_words // 2 + 1
-    starts = lambda items, width: F.slice(
-        F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1))), F.lit(1), F.greatest(F.size(items) - width + 1, F.lit(0))
+def _rolled(table: DataFrame, source: str, into: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add array ``into``: ``combine`` over each run of ``width`` items of array ``source``.
+
+    Runs double in length with each step, and the last step overlaps two of them, so a run of
+    50 items takes six steps. ``combine`` may therefore meet an item more than once.
+    """
+    table, size = table.withColumn(into, F.col(source)), 1
+    while size < width:
+        step = min(size, width - size)
+        onward = F.slice(into, step + 1, F.greatest(F.size(into), F.lit(1)))
+        paired = F.slice(into, 1, F.greatest(F.size(into) - step, F.lit(0)))
+        table, size = table.withColumn(into, F.zip_with(paired, onward, combine)), size + step
+    return table
+
+
+def _word_hashes(text: str) -> Column:
+    return F.transform(F.array_remove(F.split(text, SPACE + "+"), ""), lambda word: F.xxhash64(word))
+
+
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """The selected fingerprints with their places, one row each.
+
+    The fingerprint of a window of ``min_words`` words is the least hash of the shorter runs
+    in it. Windows that follow each other mostly share theirs: ``first`` and ``last`` are the
+    first words of the first and last such window, ``content`` hashes all words of these
+    windows, and ``inner`` tells that two of them may be equal.
+    """
+    short = max(1, min_words // 3)
+    reach = min_words - short + 1
+    split = docs.select(*DOC, _word_hashes("text").alias("words")).filter(F.size("words") >= min_words)
+    grams = _rolled(split, "words", "grams", short, lambda a, b: F.xxhash64(a, b))
+    prints = _rolled(grams, "grams", "prints", reach, lambda a, b: F.least(a, b))
+    begins = F.transform(
+        "prints",
+        lambda least, i: F.when(
+            (i == 0) | (least != F.get("prints", i - 1)), F.struct(least.alias("print"), i.alias("first"))
+        ),
+    )
+    placed = prints.withColumn("begins", F.filter(begins, lambda b: b.isNotNull()))
+    last = lambda j: F.coalesce(F.get("begins", j + 1)["first"], F.size("prints")) - 1
+    ranges = F.transform("begins", lambda b, j: F.struct(b["print"].alias("print"), b["first"].alias("first"), last(j).alias("last")))
+    described = lambda r: F.struct(
+        r["print"].alias("print"),
+        r["first"].alias("first"),
+        r["last"].alias("last"),
+        F.xxhash64(F.slice("words", r["first"] + 1, r["last"] - r["first"] + min_words)).alias("content"),
+        (
+            F.size(F.array_distinct(F.slice("grams", r["first"] + 1, r["last"] - r["first"] + 1)))
+            <= r["last"] - r["first"]
+        ).alias("inner"),
     )
-    words = F.transform(F.array_remove(F.split("text", SPACE + "+"), ""), lambda word: F.xxhash64(word))
-    reach = min_words - half + 1
     return (
-        docs.withColumn("words", words)
-        .withColumn("grams", F.transform(starts("words", half), lambda i: F.xxhash64(F.slice("words", i, half))))
-        .withColumn("prints", F.transform(starts("grams", reach), lambda i: F.array_min(F.slice("grams", i, reach))))
+        placed.withColumn("ranges", ranges)
+        .select(*DOC, F.explode(F.transform("ranges", described)).alias("r"))
+        .select(*DOC, "r.*")
     )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_hash, runs) as ``repeated_runs`` gives them, with ranges of word numbers."""
+    """(doc_id, text_hash, runs) as ``repeated_runs`` gives them, with ranges of word numbers.
+
+    Fingerprints that stand in several places are joined with their places. Where the words
+    all around one are the same as at an earlier place, the whole stretch is a repeat. Where
+    they differ, the match ends nearby: one stretch of each kind is compared window by window,
+    which extends the match to its last word on both sides. Copies thus cost one row for
+    each stretch, and only the borders of matches one for each word.
+    """
     docs = docs.filter(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    # A text that holds a run of words twice counts twice.
-    places = F.when(F.size(F.array_distinct("grams")) < F.size("grams"), 2).otherwise(1)
-    prints = stored(
-        _word_windows(docs, min_words).select("text_hash", F.array_distinct("prints").alias("prints"), places.alias("places")),
-        "passages",
-    )
-    marks = prints.select("text_hash", "places", F.explode("prints").alias("print"))
-    shared = marks.groupBy("print").agg(F.sum("places").alias("places")).filter("places > 1").select("print")
-    known = marks.join(shared, "print", "left_semi").groupBy("text_hash").agg(F.collect_set("print").alias("shared"))
-    content = lambda i: F.slice("words", i + 1, min_words)
-    windows = F.transform(
-        "prints",
-        lambda least, i: F.when(
-            F.array_contains("shared", least),
-            F.struct(i.alias("first"), F.struct(F.xxhash64(content(i)).alias("a"), F.hash(content(i)).alias("b")).alias("content")),
-        ),
+    selected = stored(_stretches(docs, min_words), "fingerprints")
+    shared = selected.groupBy("print").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).filter("n > 1 or inner")
+    places = stored(selected.join(shared.select("print"), "print", "left_semi"), "shared-fingerprints")
+    release(selected)
+    free_shuffle_files(docs.sparkSession)
+
+    place = F.struct(*DOC, "first")
+    kinds = places.groupBy("print", "content").agg(
+        F.min(place).alias("origin"), F.min(F.col("last") - F.col("first")).alias("more"), F.max("inner").alias("inner")
+    )
+    copies = places.join(kinds.select("print", "content", "origin"), ["print", "content"]).filter(place != F.col("origin"))
+    whole = copies.select(*DOC, "first", (F.col("last") + min_words - 1).alias("last"))
+
+    unlike = kinds.groupBy("print").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).filter("n > 1 or inner")
+    borders = (
+        kinds.join(unlike.select("print"), "print", "left_semi")
+        .groupBy(F.col("origin.doc_id").alias("_id"), F.col("origin.text_hash").alias("_hash"))
+        .agg(F.collect_list(F.struct("print", F.col("origin.first").alias("first"), "more")).alias("stretches"))
     )
-    likely = (
-        _word_windows(docs.join(known, "text_hash"), min_words)
-        .select(*DOC, F.explode(F.filter(windows, lambda w: w.isNotNull())).alias("w"))
-        .select(*DOC, F.col("w.first").alias("first"), (F.col("w.first") + min_words - 1).alias("last"), "w.content")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    window = lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice("words", i + 1, min_words)).alias("words"))
+    opened = (
+        docs.join(borders, same)
+        .select(*DOC, _word_hashes("text").alias("words"), "stretches")
+        .select(*DOC, "words", F.explode("stretches").alias("s"))
+        .select(*DOC, "s.print", F.explode(F.transform(F.sequence("s.first", F.col("s.first") + F.col("s.more")), window)).alias("w"))
+        .select(*DOC, F.col("w.first").alias("first"), F.struct("print", "w.words").alias("content"))
     )
-    windows = stored(likely, "word-windows")
-    release(prints)
+    windows = stored(opened, "border-windows")
+    free_shuffle_files(docs.sparkSession)
+    edges = _later(windows).select(*DOC, "first", (F.col("first") + min_words - 1).alias("last"))
+    runs = stored(_merged(whole.unionByName(edges)), "word-runs")
+    release(places, windows)
     free_shuffle_files(docs.sparkSession)
-    runs = stored(_later_runs(windows), "word-runs")
-    release(windows)
     return runs
 
 
@@ -217,37 +280,38 @@ def dedup_passages(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``df`` with later repeats of word runs deleted from ``text``, wherever in a line they
     begin and end.
 
-    A word goes if it lies in a run of at least ``min_words`` words that also stands earlier,
-    as in ``dedup_lines``; spacing between words may differ. Line breaks after a deleted run
-    stay. All rows and other columns stay. Added (replacing a column of the same name):
-    ``removed_words`` long.
+    A word goes if it lies in a run of at least ``min_words`` words that also stands earlier:
+    in a document with a smaller ``doc_id``, or further up in the same one. Spacing between
+    words may differ. Lines that lie wholly in a deleted run go with their line breaks; other
+    line breaks after a run stay. A null text stays null; a null id counts as the smallest.
+    All rows and other columns stay. Added (replacing columns of the same names):
+    ``removed_words`` long; ``emptied`` boolean, true where nothing with a word is left of a
+    text that lost words.
     """
     runs = repeated_passages(df.select("doc_id", "text"), min_words).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("runs").alias("_runs")
+        F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "runs").alias("_found")
     )
-    df = df.drop("removed_words")
-    joined = df.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    indent = F.regexp_extract("text", f"^{SPACE}*", 0)
+    names = [c for c in df.columns if c not in ("removed_words", "emptied")]
+    # Under names of their own, so that no column of the input can clash.
+    rows = df.select(F.struct(*names).alias("_doc"))
+    same = F.col("_doc.doc_id").eqNullSafe(F.col("_found.id")) & (F.xxhash64("_doc.text") == F.col("_found.hash"))
+    joined = rows.join(runs, same, "left").withColumn("_runs", F.col("_found.runs"))
+    indent = F.regexp_extract("_doc.text", f"^{SPACE}*", 0)
     # Each word with the spacing after it.
-    pieces = F.split(F.regexp_replace("text", f"^{SPACE}+", ""), f"(?<={SPACE})(?={WORD})")
+    pieces = F.split(F.regexp_replace("_doc.text", f"^{SPACE}+", ""), f"(?<={SPACE})(?={WORD})")
+    split = joined.withColumn("_pieces", F.when(F.col("_runs").isNotNull(), pieces))
+    kept = lambda start, end: F.array_join(F.slice("_pieces", start + 1, F.greatest(end - start, F.lit(0))), "")
+    after = lambda i: F.coalesce(F.get("_runs", i - 1)["last"] + 1, F.lit(0))
+    begins_line = lambda run: (run["first"] == 0) | F.get("_pieces", run["first"] - 1).contains("\n")
+    breaks = lambda run: F.regexp_replace(F.get("_pieces", run["last"]), r"[^\n]", "")
     left = F.transform(
-        pieces,
-        lambda piece, i: F.when(F.exists("_runs", lambda run: run["last"] == i), F.regexp_replace(piece, r"[^\n]", ""))
-        .when(F.exists("_runs", lambda run: i.between(run["first"], run["last"])), "")
-        .otherwise(piece),
+        "_runs", lambda run, i: F.concat(kept(after(i), run["first"]), F.when(begins_line(run), "").otherwise(breaks(run)))
     )
+    rest = kept(F.element_at("_runs", -1)["last"] + 1, F.size("_pieces"))
+    text = F.when(F.col("_runs").isNull(), F.col("_doc.text")).otherwise(F.concat(indent, F.array_join(left, ""), rest))
     removed = F.aggregate("_runs", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.concat(indent, F.array_join(left, "")))
-    return joined.select(
-        *(text.alias("text") if c == "text" else c for c in df.columns),
-        F.coalesce(removed, F.lit(0).cast("long")).alias("removed_words"),
+    return split.select("_doc", text.alias("_text"), F.coalesce(removed, F.lit(0).cast("long")).alias("_removed")).select(
+        *(F.col("_text").alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in names),
+        F.col("_removed").alias("removed_words"),
+        F.coalesce((F.col("_removed") > 0) & ~F.col("_text").rlike(WORD), F.lit(False)).alias("emptied"),
     )
-
-
-def dedup_text(df: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``df`` without repeated runs of lines, and then without repeated passages in what is
-    left; with ``removed_lines``, ``removed_words`` (those beyond whole lines) and ``emptied``."""
-    by_line = stored(dedup_lines(df, min_words), "deduped-lines")
-    free_shuffle_files(df.sparkSession)
-    cleaned = dedup_passages(by_line, min_words)
-    return cleaned.withColumn("emptied", F.col("emptied") | ((F.col("removed_words") > 0) & ~F.col("text").rlike(WORD)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from geolattice.llm.embedding_dedup import similar_vectors
-from geolattice.llm.line_dedup import dedup_lines, dedup_passages, dedup_text
+from geolattice.llm.line_dedup import dedup_lines, dedup_passages
 from geolattice.llm.minhash_dedup import near_duplicates
 
 DOCS = "doc_id long, text string, emptied string"
@@ -68,7 +68,7 @@ def test_passage_inside_a_line(spark):
         (5, passage, "x"),
         (None, None, "x"),
     ]
-    found = {r.doc_id: r for r in dedup_text(spark.createDataFrame(docs, DOCS)).collect()}
+    found = {r.doc_id: r for r in dedup_passages(spark.createDataFrame(docs, DOCS)).collect()}
     want = {1: docs[0][1], 2: " start of a line rest of it\nlast", 3: "a\tb \nnext", 4: docs[3][1], 5: "", None: None}
     assert {i: r.text for i, r in found.items()} == want
     assert [i for i, r in found.items() if r.emptied] == [5]
@@ -87,11 +87,22 @@ def test_passages_against_brute_force(spark):
                 gone |= set(range(i, i + least))
             seen.add(run)
         want[doc] = ([w for i, w in enumerate(words) if i not in gone], len(gone))
-    rows = dedup_passages(spark.createDataFrame(docs, DOCS), least).collect()
+    df = spark.createDataFrame(docs, DOCS)
+    rows = dedup_passages(df, least).collect()
     assert len(rows) == len(docs) and any(n for _, n in want.values())
+    assert dedup_passages(df.limit(0), least).count() == 0
     assert all((r.text.split(), r.removed_words) == want[r.doc_id] for r in rows)
 
 
+def test_deleted_lines_leave_no_gap_and_columns_may_clash(spark):
+    lines = "\n".join(" ".join(f"w{i}.{j}" for j in range(20)) for i in range(3))
+    rows = [(1, f"{lines}\nend", 1), (2, f"top\n{lines}\nrest", 2), (3, "\n" * 60, 3), (4, "    return x\n" * 7, 4)]
+    df = spark.createDataFrame([(*r, r[2], r[2]) for r in rows], "doc_id long, text string, _runs int, first int, _hash int")
+    found = {r.doc_id: r for r in dedup_passages(df).collect()}
+    assert [found[i].text for i in (1, 2, 3, 4)] == [rows[0][1], "top\nrest", rows[2][1], rows[3][1]]
+    assert (found[2].removed_words, found[2]._runs, found[2].first, found[2]._hash) == (60, 2, 2, 2)
+
+
 def shingles(text, size):
     words = (text or "").split()
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
