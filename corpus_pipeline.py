@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without line runs and passages that stand earlier; those left empty by that go."""
-    cleaned = line_dedup.dedup_text(docs).filter(~F.col("emptied"))
-    length = F.when(F.col("removed_lines") + F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
+    cleaned = line_dedup.dedup_passages(docs).filter(~F.col("emptied"))
+    length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
     return cleaned.withColumn("n_chars", length).select(*docs.columns)
 
 
