@@ -190,43 +190,41 @@ def _word_hashes(text: str) -> Column:
     return F.transform(F.array_remove(F.split(text, SPACE + "+"), ""), lambda word: F.xxhash64(word))
 
 
+def _hashed_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs`` with ``grams``: the hashes of all word runs a third as long as a window."""
+    words = docs.withColumn("words", _word_hashes("text")).drop("text")
+    return _rolled(words, "words", "grams", max(1, min_words // 3), lambda a, b: F.xxhash64(a, b)).drop("words")
+
+
+def _window_hash(i: Column, min_words: int) -> Column:
+    """Hash of the window at word ``i``, from shorter runs that together cover it."""
+    short = max(1, min_words // 3)
+    return F.xxhash64(*(F.get("grams", i + o) for o in (*range(0, min_words - short, short), min_words - short)))
+
+
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """The selected fingerprints with their places, one row each.
 
     The fingerprint of a window of ``min_words`` words is the least hash of the shorter runs
-    in it. Windows that follow each other mostly share theirs: ``first`` and ``last`` are the
-    first words of the first and last such window, ``content`` hashes all words of these
-    windows, and ``inner`` tells that two of them may be equal.
+    in it, the first of equal ones. Windows that follow each other mostly share theirs:
+    ``first`` and ``last`` are the first words of the first and last such window, and
+    ``content`` hashes all words of these windows.
     """
-    short = max(1, min_words // 3)
-    reach = min_words - short + 1
-    split = docs.select(*DOC, _word_hashes("text").alias("words")).filter(F.size("words") >= min_words)
-    grams = _rolled(split, "words", "grams", short, lambda a, b: F.xxhash64(a, b))
-    prints = _rolled(grams, "grams", "prints", reach, lambda a, b: F.least(a, b))
-    begins = F.transform(
-        "prints",
-        lambda least, i: F.when(
-            (i == 0) | (least != F.get("prints", i - 1)), F.struct(least.alias("print"), i.alias("first"))
-        ),
-    )
+    reach = min_words - max(1, min_words // 3) + 1
+    prints = _rolled(_hashed_runs(docs, min_words), "grams", "prints", reach, lambda a, b: F.least(a, b))
+    before = lambda i: F.get("prints", i - 1)
+    # The fingerprint moves on where another hash is least, or where its own run is left behind.
+    moved = lambda least, i: (i == 0) | (least != before(i)) | (F.get("grams", i - 1) == before(i))
+    begins = F.transform("prints", lambda least, i: F.when(moved(least, i), F.struct(least.alias("print"), i.alias("first"))))
     placed = prints.withColumn("begins", F.filter(begins, lambda b: b.isNotNull()))
     last = lambda j: F.coalesce(F.get("begins", j + 1)["first"], F.size("prints")) - 1
-    ranges = F.transform("begins", lambda b, j: F.struct(b["print"].alias("print"), b["first"].alias("first"), last(j).alias("last")))
-    described = lambda r: F.struct(
-        r["print"].alias("print"),
-        r["first"].alias("first"),
-        r["last"].alias("last"),
-        F.xxhash64(F.slice("words", r["first"] + 1, r["last"] - r["first"] + min_words)).alias("content"),
-        (
-            F.size(F.array_distinct(F.slice("grams", r["first"] + 1, r["last"] - r["first"] + 1)))
-            <= r["last"] - r["first"]
-        ).alias("inner"),
-    )
-    return (
-        placed.withColumn("ranges", ranges)
-        .select(*DOC, F.explode(F.transform("ranges", described)).alias("r"))
-        .select(*DOC, "r.*")
+    described = lambda b, j: F.struct(
+        b["print"].alias("print"),
+        b["first"].alias("first"),
+        last(j).alias("last"),
+        F.xxhash64(_window_hash(b["first"], min_words), _window_hash(last(j), min_words), last(j) - b["first"]).alias("content"),
     )
+    return placed.select(*DOC, F.explode(F.transform("begins", described)).alias("r")).select(*DOC, "r.*")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -240,30 +238,29 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.filter(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     selected = stored(_stretches(docs, min_words), "fingerprints")
-    shared = selected.groupBy("print").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).filter("n > 1 or inner")
+    shared = selected.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1")
     places = stored(selected.join(shared.select("print"), "print", "left_semi"), "shared-fingerprints")
     release(selected)
     free_shuffle_files(docs.sparkSession)
 
     place = F.struct(*DOC, "first")
     kinds = places.groupBy("print", "content").agg(
-        F.min(place).alias("origin"), F.min(F.col("last") - F.col("first")).alias("more"), F.max("inner").alias("inner")
+        F.min(place).alias("origin"), F.min(F.col("last") - F.col("first")).alias("more")
     )
     copies = places.join(kinds.select("print", "content", "origin"), ["print", "content"]).filter(place != F.col("origin"))
     whole = copies.select(*DOC, "first", (F.col("last") + min_words - 1).alias("last"))
 
-    unlike = kinds.groupBy("print").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).filter("n > 1 or inner")
+    unlike = kinds.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1")
     borders = (
         kinds.join(unlike.select("print"), "print", "left_semi")
         .groupBy(F.col("origin.doc_id").alias("_id"), F.col("origin.text_hash").alias("_hash"))
         .agg(F.collect_list(F.struct("print", F.col("origin.first").alias("first"), "more")).alias("stretches"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    window = lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice("words", i + 1, min_words)).alias("words"))
+    window = lambda i: F.struct(i.alias("first"), _window_hash(i, min_words).alias("words"))
     opened = (
-        docs.join(borders, same)
-        .select(*DOC, _word_hashes("text").alias("words"), "stretches")
-        .select(*DOC, "words", F.explode("stretches").alias("s"))
+        _hashed_runs(docs.join(borders, same), min_words)
+        .withColumn("s", F.explode("stretches"))
         .select(*DOC, "s.print", F.explode(F.transform(F.sequence("s.first", F.col("s.first") + F.col("s.more")), window)).alias("w"))
         .select(*DOC, F.col("w.first").alias("first"), F.struct("print", "w.words").alias("content"))
     )
