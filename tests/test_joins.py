@@ -74,6 +74,22 @@ def test_anti_and_left_joins(spark, points, zones):
     assert sorted(r[0] for r in outside.collect()) == sorted(r[0] for r in points.collect() if r[0] not in inside)
 
 
+def test_cells_inside_a_polygon_need_no_edges(spark):
+    square = G.polygon_from_ring(F.expr("transform(array(array(0D,0D),array(0D,10D),array(10D,10D),array(10D,0D),array(0D,0D)), v -> named_struct('x', v[0], 'y', v[1]))"))
+    cells = joins._polygon_cells(spark.range(1).select("id", square.alias("g")), "g", 1.0)
+    whole = cells.filter("_whole").agg(F.count("*"), F.count("_edges"), F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy"))
+    assert tuple(whole.first()) == (64, 0, 1, 8, 1, 8)
+
+
+def test_crowded_cells_and_open_rings(spark, points, zones, monkeypatch):
+    monkeypatch.setattr(joins, "CROWD", 7)
+    # Made-up rings that do not end where they start.
+    rings = F.transform(F.col("zgeom.parts"), lambda p: F.transform(p, lambda r: F.slice(r, 1, F.size(r) - 1)))
+    both = zones.unionByName(zones.select((F.col("zid") + 100).alias("zid"), G.geometry("zgeom.kind", rings).alias("zgeom")))
+    got = joins.points_in_polygons(points, both, x="px", y="py", geom="zgeom", cell_size=1.0)
+    assert _pairs(got, "pid", "zid") == _pairs(_brute_cover(points, both), "pid", "zid")
+
+
 def test_no_nested_loop_in_plans(spark, points, zones):
     df = joins.points_in_polygons(points, zones, x="px", y="py", geom="zgeom")
     plan = df._jdf.queryExecution().executedPlan().toString()
