@@ -81,6 +81,20 @@ def test_cells_inside_a_polygon_need_no_edges(spark):
     assert tuple(whole.first()) == (64, 0, 1, 8, 1, 8)
 
 
+def test_border_cells_keep_only_the_edges_in_them(spark):
+    # A made-up comb: many edges lie right of any cell near its left end.
+    teeth = [(0.5 + i / 2, 9.5 if i % 2 else 1.5) for i in range(19)]
+    ring = [(0.5, 0.25), *teeth, (9.5, 0.25), (0.5, 0.25)]
+    vertices = F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in ring))
+    comb = spark.range(1).select("id", G.polygon_from_ring(vertices).alias("g"))
+    cells = joins._polygon_cells(comb, "g", 0.25).filter("NOT _whole")
+    assert cells.agg(F.max(F.size("_edges"))).first()[0] <= 4
+    grid = spark.range(2500).select(F.col("id").alias("pid"), (F.col("id") % 50 / 5).alias("px"), (F.floor(F.col("id") / 50) / 5).alias("py"))
+    got = joins.points_in_polygons(grid, comb, x="px", y="py", geom="g", cell_size=0.25)
+    expected = grid.crossJoin(comb).filter(P.covers_point("g", "px", "py"))
+    assert _pairs(got, "pid", "id") == _pairs(expected, "pid", "id")
+
+
 def test_crowded_cells_and_open_rings(spark, points, zones, monkeypatch):
     monkeypatch.setattr(joins, "CROWD", 7)
     # Made-up rings that do not end where they start.
