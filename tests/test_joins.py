@@ -123,6 +123,15 @@ def test_distance_join_equals_cross_join(spark, points, zones, predicate):
     assert _pairs(got, "pid", "zid") == _pairs(expected, "pid", "zid")
 
 
+def test_shapes_lie_only_where_a_disc_can_cover_them(spark):
+    # Boxes as wide as 0.5, exactly a disc, and more than one.
+    sides = spark.createDataFrame([(1, 0.5), (2, 2.0), (3, 2.5)], "id long, side double")
+    corners = F.expr("transform(array(array(0,0), array(0,1), array(1,1), array(1,0), array(0,0)), v -> named_struct('x', 0.1 + v[0] * side, 'y', 0.1 + v[1] * side))")
+    boxes = sides.select("id", G.polygon_from_ring(F.transform(corners, lambda v: G.vertex(v["x"], v["y"]))).alias("g"))
+    copies = joins._covered_reach(boxes, "g", 1.0, 1.0).groupBy("id").count()
+    assert _pairs(copies, "id", "count") == [(1, 9), (2, 1)]
+
+
 def test_covered_pairs_are_intersecting(spark, points, zones):
     cov = set(_pairs(joins.points_near_geometries(points, zones, 1.0, predicate="covered", x="px", y="py", geom="zgeom"), "pid", "zid"))
     inter = set(_pairs(joins.points_near_geometries(points, zones, 1.0, predicate="intersects", x="px", y="py", geom="zgeom"), "pid", "zid"))
