@@ -6,10 +6,12 @@ codeword. A vector searches every list that may hold one of its near duplicates,
 distance to the border of that list. Members are compared as their codewords say. The
 quantisation error of each member is known, so by the triangle inequality this misses no
 pair in a searched list; what it lets through is confirmed by the exact cosine in double
-precision. Of two lists only one searches the other, so each pair is compared once.
+precision.
 
-Lists are cut into blocks and a task compares one block of members with one block of
-searching vectors, so memory stays bounded however full a list is.
+A vector may search most of the lists, so it is not sent to each of them. The vectors are cut
+into large blocks in the order of their lists, and a task searches the lists of one block for
+the vectors of another. Each vector is sent once per block, and memory stays bounded however
+full a list is.
 """
 
 from __future__ import annotations
@@ -17,20 +19,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..session import ship_package
-from .tables import stored
+from .tables import release, stored
 
 SUBSPACES = 8
 CODEWORDS = 64
 FIT_ROWS = 16_384
 LIST_ROWS = 512
 MAX_LISTS = 4096
-BLOCK = 2048
+# Vectors of a block; smaller blocks where there would be fewer than WAYS of them.
+BLOCK, LEAST_BLOCK, WAYS = 98_304, 2048, 6
+# Vectors and members compared at a time.
+SEARCHING, MEMBERS = 4096, 2048
 # How far beyond the border between two centres a near duplicate may lie, in standard
 # deviations of a displacement with a random direction.
 SPREAD = 5.0
@@ -75,36 +80,33 @@ class Quantiser:
         off = sum(((p - w[c]) ** 2).sum(1) for p, w, c in zip(parts, self.words, codes, strict=True))
         return np.stack(codes, 1), np.sqrt(off)
 
-    def distances(self, left: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Squared distance of every residual to every coded one."""
-        coded = np.concatenate([words[codes[:, k]] for k, words in enumerate(self.words)], 1).astype(np.float32)
-        left = left.astype(np.float32)
-        total = left @ (-2 * coded.T)
-        total += (left**2).sum(1)[:, None]
-        total += (coded**2).sum(1)
-        return total
-
-    def probes(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The list of each row, and the lists it searches: its own, and of those that may
-        hold a vector within ``reach`` the ones that do not search back. A list may hold one
-        if its border with the own list is not further off than such a vector is likely to go."""
+    def decoded(self, home: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Vectors as their lists and codewords tell them."""
+        return self.centres[home] + np.concatenate([words[codes[:, k]] for k, words in enumerate(self.words)], 1)
+
+    def searched(self, rows: np.ndarray, home: np.ndarray, lists: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each row searches each of ``lists``, as a matrix: its own list, and those that
+        may hold a vector within ``reach``. A list may hold one if its border with the own list
+        is not further off than such a vector is likely to go."""
         size = (self.centres**2).sum(1)
-        away = size - 2 * rows @ self.centres.T
-        home = np.argmin(away, 1)
-        own = self.centres[home]
-        apart = np.sqrt(np.maximum(size + size[home][:, None] - 2 * own @ self.centres.T, 1e-18))
-        border = (away - away.min(1)[:, None]) / (2 * apart)
-        number, lists = np.arange(len(size)), len(size)
-        ahead = 2 * ((number - home[:, None]) % lists)
-        turn = (ahead < lists) | ((ahead == lists) & (number > home[:, None]))
-        return home, [np.flatnonzero(row) for row in turn & (border <= reach * SPREAD / np.sqrt(self.width))]
-
-
-def unit_rows(vectors: pd.Series) -> np.ndarray:
-    rows = np.array([np.asarray(v, np.float64) for v in vectors])
+        own, other = self.centres[home], self.centres[lists]
+        away = size[lists] - 2 * rows @ other.T - (size[home] - 2 * (rows * own).sum(1))[:, None]
+        apart = np.sqrt(np.maximum(size[lists] + size[home][:, None] - 2 * own @ other.T, 1e-18))
+        near = away <= 2 * apart * reach * SPREAD / np.sqrt(self.width)
+        return near | (home[:, None] == lists)
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    rows = vectors.astype(np.float64)
     return rows / np.sqrt((rows**2).sum(1))[:, None]
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    flat = pa.concat_arrays([c.flatten() for c in vectors.chunks]) if isinstance(vectors, pa.ChunkedArray) else vectors.flatten()
+    return np.asarray(flat).reshape(len(vectors), -1)
+
+
 def local_groups(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A group number for each row and column of a link matrix: equal where links lead
     from one to the other."""
@@ -117,6 +119,91 @@ def local_groups(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         row = new
 
 
+def merged(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Groups that ``label`` names by their least member, joined where ``a`` is linked with ``b``."""
+    while True:
+        heads = label[a], label[b]
+        if (heads[0] == heads[1]).all():
+            return label
+        for head in heads:
+            np.minimum.at(label, head, np.minimum(*heads))
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def links_in_tile(q: Quantiser, table: pa.Table, least: float, reach: float) -> pa.Table:
+    """Links between the vectors of two blocks, or within one. Each linked vector comes once,
+    with its number of links here and ``other``, the head of its group: enough to join all
+    that is linked."""
+    tile, block = (np.asarray(table[c]) for c in ("tile", "block"))
+    ids, copies, home = (np.asarray(table[c]) for c in ("id", "copies", "home"))
+    vectors = matrix(table["v"])
+    lower, upper = block.min(), block.max()
+    within = tile[0] % 2 == 1  # of one block
+    search, member = np.flatnonzero(block == lower), np.flatnonzero(block == upper)
+    links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    if not within and lower == upper:
+        return pa.table({"id": ids[:0], "links": links[:0], "other": ids[:0]})
+    member = member[np.argsort(home[member], kind="stable")]
+    coded, bound = np.zeros((len(member), q.width), np.float32), np.zeros(len(member), np.float32)
+    for i in range(0, len(member), SEARCHING):
+        at = member[i : i + SEARCHING]
+        rows = q.padded(unit_rows(vectors[at]))
+        codes, off = q.codes(rows - q.centres[home[at]])
+        told = q.decoded(home[at], codes)
+        coded[i : i + SEARCHING] = told
+        # The distance to a unit vector is at most reach + off where their product is at least this.
+        bound[i : i + SEARCHING] = (1 + (told**2).sum(1) - (reach + off) ** 2 - 1e-4) / 2
+    lists, starts = np.unique(home[member], return_index=True)
+    stops = np.append(starts[1:], len(member))
+    for i in range(0, len(search), SEARCHING):
+        at = search[i : i + SEARCHING]
+        unit = unit_rows(vectors[at])
+        rows = q.padded(unit)
+        asks = q.searched(rows, home[at], lists, reach)
+        if within:  # of two lists only one searches the other
+            asks &= home[at][:, None] <= lists
+        rows, joined = rows.astype(np.float32), []
+        for k in np.flatnonzero(asks.any(0)):
+            asking = np.flatnonzero(asks[:, k])
+            for j in range(starts[k], stops[k], MEMBERS):
+                part = slice(j, min(j + MEMBERS, stops[k]))
+                near = rows[asking] @ coded[part].T >= bound[part]
+                some = np.flatnonzero(near.any(1))
+                if not len(some):
+                    continue
+                a, b = asking[some], member[part][near[some].any(0)]
+                linked = unit[a] @ unit_rows(vectors[b]).T >= least
+                linked &= ids[at[a]][:, None] != ids[b]
+                a, b = at[a[linked.any(1)]], b[linked.any(0)]
+                if not len(a):
+                    continue
+                linked = linked[linked.any(1)][:, linked.any(0)]
+                links[a] += linked @ copies[b]
+                # Members of the own list search it too, if both are of one block.
+                links[b] += (copies[a] * ~(within & (home[a] == lists[k]))) @ linked
+                row, column = local_groups(linked)
+                joined += [(a, a[row]), (b, a[column])]
+        if joined:
+            label = merged(label, *(np.concatenate(side) for side in zip(*joined, strict=True)))
+    found = np.flatnonzero(links)
+    return pa.table({"id": ids[found], "links": links[found], "other": ids[label[found]]})
+
+
+def in_tiles(indexed: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows of an index, cut into blocks in the order of their lists, with one copy
+    for each ``tile``: a pair of blocks, or one block alone."""
+    blocks = max(-(-size // BLOCK), min(WAYS, -(-size // LEAST_BLOCK)))
+    before = F.sum("n").over(Window.orderBy("home")) - F.col("n")
+    places = indexed.groupBy("home").agg(F.count("*").alias("n")).select("home", "n", before.alias("before"))
+    place = F.col("before") + F.pmod(F.xxhash64("id", "v"), "n")
+    placed = indexed.join(F.broadcast(places), "home").withColumn("block", F.floor(place * blocks / size))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    number = F.least("block", "other") * blocks + F.greatest("block", "other")
+    tile = number * 2 + (F.col("block") == F.col("other")).cast("long")
+    return placed.withColumn("other", other).select(tile.alias("tile"), "block", "id", "v", "copies", "home")
+
+
 def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per row of ``df``: ``key``, ``n_links``, ``component_id``, ``kept``.
 
@@ -136,7 +223,9 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
         & F.col(key).isNotNull(),
         F.lit(False),
     )
-    rows = df.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"), sound.alias("sound"))
+    # Single precision stays as it is until vectors are compared.
+    kind = "array<float>" if df.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = df.select(F.col(key).alias("id"), F.col(vector).cast(kind).alias("v"), sound.alias("sound"))
     length = rows.filter("sound").groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     fits = F.col("sound") & (F.size("v") == (length["size"] if length else 0))
     # Equal vectors are one entry with a number of copies.
@@ -147,81 +236,28 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
     sample = entries.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).toPandas()
     quantiser = df.sparkSession.sparkContext.broadcast(
-        Quantiser(unit_rows(sample["v"]), int(np.clip(size // LIST_ROWS, 1, MAX_LISTS)))
+        Quantiser(unit_rows(np.array(sample["v"].tolist())), int(np.clip(size // LIST_ROWS, 1, MAX_LISTS)))
     )
     reach = float(np.sqrt(2 - 2 * least))  # of unit vectors with that cosine
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q = quantiser.value
         for batch in batches:
-            unit = q.padded(unit_rows(batch["v"]))
-            for i in range(0, len(unit), 1024):
-                home, probes = q.probes(unit[i : i + 1024], reach)
-                yield batch.iloc[i : i + 1024].assign(home=home, probes=probes)
-
-    indexed = stored(
-        entries.mapInPandas(placed, "v array<double>, id long, copies long, home long, probes array<long>"), "index"
-    )
-    searches = indexed.select("id", "v", "copies", "home", F.explode("probes").alias("list"))
-    filled = indexed.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    asked = searches.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("asks"))
-    plan = filled.join(asked, "list")
-    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    members = (
-        indexed.withColumnRenamed("home", "list").join(plan, "list").withColumn("block", block("blocks"))
-        .select("list", "block", every("asks").alias("ask"), "id", "v", "copies")
-    )
-    searching = (
-        searches.join(plan, "list").withColumn("ask", block("asks"))
-        .select("list", every("blocks").alias("block"), "ask", "id", "v", "copies", "home")
-    )
-
-    members = members.toDF(*members.columns)  # columns of its own, as both sides come from one table
-
-    def compared(search: pd.DataFrame, member: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"id": [], "links": [], "other": []}).astype("int64")
-        if search.empty or member.empty:
-            return empty
-        q = quantiser.value
-        a, b = unit_rows(search["v"]), unit_rows(member["v"])
-        centre = q.centres[int(search["list"].iat[0])]
-        codes, off = q.codes(q.padded(b) - centre)
-        near = q.distances(q.padded(a) - centre, codes) <= ((reach + off) ** 2 + 1e-4).astype(np.float32)
-        i, j = np.nonzero(near)
-        ids, others = search["id"].to_numpy(), member["id"].to_numpy()
-        cosine = np.concatenate(
-            [np.zeros(0), *(np.einsum("ij,ij->i", a[i[k : k + 65536]], b[j[k : k + 65536]]) for k in range(0, len(i), 65536))]
-        )
-        linked = (cosine >= least) & (ids[i] != others[j])
-        if not linked.any():
-            return empty
-        found, i = np.unique(i[linked], return_inverse=True)
-        met, j = np.unique(j[linked], return_inverse=True)
-        links = np.zeros((len(found), len(met)), bool)
-        links[i, j] = True
-        row, column = local_groups(links)
-        ids, others = ids[found], others[met]
-        # Members of the own list search it too; those of another list have their links counted here.
-        back = search["copies"].to_numpy()[found] * (search["home"].to_numpy()[found] != search["list"].iat[0])
-        # Each vector names the head of its group here: enough to join all that is linked.
-        return pd.DataFrame(
-            {
-                "id": np.concatenate([ids, others]),
-                "links": np.concatenate([links @ member["copies"].to_numpy()[met], back @ links]),
-                "other": np.concatenate([ids[row], ids[column]]),
-            }
-        )
+            home = nearest(q.padded(unit_rows(matrix(batch["v"]))), q.centres)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home)], [*batch.schema.names, "home"])
 
-    blocks = ["list", "block", "ask"]
+    indexed = stored(entries.mapInArrow(listed, f"v {kind}, id long, copies long, home long"), "index")
+    release(entries)
     found = stored(
-        searching.groupBy(*blocks).cogroup(members.groupBy(*blocks)).applyInPandas(compared, "id long, links long, other long"),
+        in_tiles(indexed, size).groupBy("tile").applyInArrow(
+            lambda table: links_in_tile(quantiser.value, table, least, reach), "id long, links long, other long"
+        ),
         "links",
     )
     edges = found.filter("id != other").select(F.col("id").alias("src"), F.col("other").alias("dst")).distinct()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     named = (
-        entries.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        indexed.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(nodes, edges).withColumnRenamed("node", "id"), "id", "left")
         .select(
             F.col("v").alias("_v"),

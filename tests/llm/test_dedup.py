@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from geolattice.llm.embedding_dedup import similar_vectors
+from geolattice.llm.embedding_dedup import in_tiles, similar_vectors
 from geolattice.llm.line_dedup import dedup_lines, dedup_passages
 from geolattice.llm.minhash_dedup import near_duplicates
 
@@ -190,6 +190,16 @@ def test_embeddings_just_above_the_threshold_in_many_lists(spark, monkeypatch):
     assert found == {i: (1, i % 2000) for i in range(4000)}
 
 
+def test_embeddings_are_sent_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr("geolattice.llm.embedding_dedup.BLOCK", 250)
+    index = spark.range(1000).selectExpr("array(float(id)) AS v", "id", "1L AS copies", "id % 100 AS home")
+    tiles = in_tiles(index, 1000)
+    # As many copies as blocks, though there are 100 lists; every two vectors meet in one tile.
+    assert tiles.count() == 4 * 1000
+    assert tiles.select("tile").distinct().count() == 10
+    assert {r["count"] for r in tiles.groupBy("id").count().collect()} == {4}
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(3, a), (5, a), (5, b), (None, c), (None, c), (7, c), (8, ""), (9, "")]
