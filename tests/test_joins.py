@@ -123,6 +123,29 @@ def test_distance_join_equals_cross_join(spark, points, zones, predicate):
     assert _pairs(got, "pid", "zid") == _pairs(expected, "pid", "zid")
 
 
+@pytest.mark.parametrize("cell", [None, 0.25, 2.0])
+def test_within_distance_of_open_rings(spark, points, zones, cell):
+    points = points.filter("pid < 300")
+    # Made-up rings that do not end where they start.
+    rings = F.transform(F.col("zgeom.parts"), lambda p: F.transform(p, lambda r: F.slice(r, 1, F.size(r) - 1)))
+    both = zones.unionByName(zones.select((F.col("zid") + 100).alias("zid"), G.geometry("zgeom.kind", rings).alias("zgeom")))
+    got = joins.points_near_geometries(points, both, 0.5, predicate="intersects", x="px", y="py", geom="zgeom", cell_size=cell)
+    # Up to the radius around its box, an open ring covers what an odd number of edges lies right of.
+    box = "px BETWEEN zgeom.xmin - 0.5D AND zgeom.xmax + 0.5D AND py BETWEEN zgeom.ymin - 0.5D AND zgeom.ymax + 0.5D"
+    covers = P.edges_cover_point_sql("_edges", "_nm", "px", "py")
+    near = f"{box} AND ({covers} OR {P.edges_within_distance_sql('_edges', 'px', 'py', '0.5D')})"
+    expected = points.crossJoin(joins.with_edges(both, "zgeom")).filter(F.expr(near))
+    assert _pairs(got, "pid", "zid") == _pairs(expected, "pid", "zid")
+
+
+def test_cells_well_within_the_distance_need_no_edges(spark):
+    ring = F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in [(0.0, 0.0), (0.0, 9.0), (9.0, 9.0), (9.0, 0.0), (0.0, 0.0)]))
+    cells = joins._reach(spark.range(1).select("id", G.polygon_from_ring(ring).alias("g")), "g", 3.0, 1.0)
+    # The square itself, one cell around it, and few edges in the cells beyond.
+    assert cells.filter("_whole AND size(_edges) = 0 AND _cx BETWEEN -1 AND 9 AND _cy BETWEEN -1 AND 9").count() == 11 * 11
+    assert cells.filter("NOT _whole").agg(F.min(F.size("_edges")), F.max(F.size("_edges"))).first()[1] <= 2
+
+
 def test_shapes_lie_only_where_a_disc_can_cover_them(spark):
     # Boxes as wide as 0.5, exactly a disc, and more than one.
     sides = spark.createDataFrame([(1, 0.5), (2, 2.0), (3, 2.5)], "id long, side double")
