@@ -68,6 +68,19 @@ def test_points_in_polygons_equals_cross_join(spark, points, zones, cell):
     assert _pairs(got, "pid", "zid") == _pairs(expected, "pid", "zid")
 
 
+def test_crowded_cells_are_joined_in_bundles(spark, zones):
+    """A cell with more points than one bundle holds gives every pair once, and the join itself
+    compares cells only: a test per pair there takes most of the time of a large join."""
+    rnd = random.Random(3)
+    rows = [(i, rnd.randint(0, 640) / 64, rnd.randint(0, 640) / 64) for i in range(3 * joins.BUNDLE)]
+    crowd = spark.createDataFrame([*rows, *rows[:20], (-1, None, 1.0), (-2, float("nan"), 1.0)], "pid long, px double, py double")
+    got = joins.points_in_polygons(crowd, zones, x="px", y="py", geom="zgeom", cell_size=20.0)
+    assert _pairs(got, "pid", "px", "py", "zid") == _pairs(_brute_cover(crowd.filter("pid >= 0"), zones), "pid", "px", "py", "zid")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    conditions = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert conditions and not any(" OR " in line or "px" in line for line in conditions)
+
+
 def test_anti_and_left_joins(spark, points, zones):
     inside = {r[0] for r in _brute_cover(points, zones).select("pid").collect()}
     outside = joins.points_in_polygons(points, zones, x="px", y="py", geom="zgeom", how="left_anti")
